@@ -284,3 +284,8 @@ def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = clean(spark, data_dir, with_seq=False).select("machine_id", "split", *CHANNELS)
     long = readings.unpivot(["machine_id", "split"], CHANNELS, "feature", "value")
     return profiling.population_stability(long, ["machine_id", "feature"], "split", "train", "test", bins=10)
+
+
+def parse_incident_notes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid known-incident lines as intervals of test positions with their channels."""
+    return incidents(spark, data_dir)
