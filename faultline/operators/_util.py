@@ -23,3 +23,12 @@ def join_on(df: DataFrame, other: DataFrame, by: Sequence[str], how: str = "inne
 
 def grouped(df: DataFrame, by: Sequence[str]):
     return df.groupBy(*list(by))
+
+
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition by ``keys`` into the session's shuffle width before Python-heavy
+    grouped work, so adaptive coalescing of small shuffles does not put every group on
+    one core. The following groupBy on the same keys reuses this partitioning."""
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *list(keys))

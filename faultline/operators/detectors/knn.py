@@ -12,12 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faultline.operators._util import spread
+
+# the task kernels below run on executors that need not have this package installed
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _local_topk(features: Sequence[str], by: Sequence[str], q_key: str, r_key: str, k: int,
                 exclude_self: bool):
@@ -112,7 +120,8 @@ def knn_join(query: DataFrame, reference: DataFrame, by: Sequence[str], q_key: s
                            T.StructField("neighbor", {f.name: f.dataType for f in reference.schema.fields}[r_key]),
                            T.StructField("distance", T.DoubleType())])
     fn = _local_topk(feats, by, q_key, "_rk", k, exclude_self)
-    cand = qb.groupBy(*by, "_qb", "_rb").cogroup(rb.groupBy(*by, "_qb", "_rb")).applyInPandas(fn, schema)
+    keys = [*by, "_qb", "_rb"]
+    cand = spread(qb, keys).groupBy(*keys).cogroup(spread(rb, keys).groupBy(*keys)).applyInPandas(fn, schema)
     w = Window.partitionBy(*by, q_key).orderBy("distance", "neighbor")
     return (cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select(*by, q_key, "rank", "neighbor", "distance"))
