@@ -215,11 +215,11 @@ def match_incidents(incidents: DataFrame, segment_causes: DataFrame, by: Sequenc
     inc = incidents.select("note_id", *by, "start_seq", "end_seq", F.col("channels").alias("ground_truth_channels"))
     pairs = overlap_pairs(inc.select("note_id", *by, "start_seq", "end_seq"), tops, by,
                           ("start_seq", "end_seq"), ("_s", "_e"), bucket_width)
-    best = (pairs.groupBy("note_id")
+    best = (pairs.groupBy(*by, "note_id")
             .agg(F.min_by(F.struct("segment_id", "predicted_top_features"), F.col("segment_id")).alias("_m"))
-            .select("note_id", F.col("_m.segment_id").alias("matched_segment_id"),
+            .select(*by, "note_id", F.col("_m.segment_id").alias("matched_segment_id"),
                     F.col("_m.predicted_top_features").alias("_feats")))
-    out = inc.join(best, on="note_id", how="left")
+    out = inc.join(best, on=[*by, "note_id"], how="left")
     feats = F.coalesce(F.col("_feats"), F.array().cast("array<string>"))
     hit = F.coalesce(F.arrays_overlap(feats, F.col("ground_truth_channels")), F.lit(False))
     return out.select("note_id", *by, "start_seq", "end_seq", "ground_truth_channels",
