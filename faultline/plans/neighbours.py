@@ -200,3 +200,23 @@ def lof_data_only(spark: SparkSession, data_dir: str, k: int = 35) -> DataFrame:
     scores = lof_scores(limit_neighbours(nb, k_fit, ["_g"]), model, ["_g"], CARD_KEY)
     return scores.select(CARD_KEY, "anomaly_score",
                          (F.col("anomaly_score") > DEFAULT_CUTOFF).cast("int").alias("prediction"))
+
+
+def approx_lof_sampled(spark: SparkSession, data_dir: str, k: int = 20, sample_rows: int = 2048,
+                       seed: int = 42) -> DataFrame:
+    """LOF per machine against a seeded hash sample of at most ``sample_rows`` training
+    readings, for series too large for exact neighbour search: the neighbour search per
+    test reading then costs ``sample_rows`` distances instead of the series length. With
+    fewer training readings than the sample size the result equals exact LOF."""
+    from faultline.functions.columns import seeded_unit_hash
+    from faultline.operators.ranking import dense_position
+    train, test = scaled_inputs(tel.clean(spark, data_dir))
+    h = train.withColumn("_h", seeded_unit_hash(seed, "machine_id", "seq"))
+    ranked = dense_position(h, BY, ["_h", "seq"], F.col("_h"), out_col="_r")
+    sample = materialize(ranked.where(F.col("_r") < sample_rows).drop("_h", "_r"))
+    model, k_table = _lof_model(sample, k)
+    scores = score_lof(test, sample, model, k_table, BY, "seq", "seq", CHANNELS, k)
+    n = sample.groupBy(*BY).agg(F.count(F.lit(1)).alias("sample_size"))
+    return (scores.join(n, on=BY)
+            .select("machine_id", "seq", "anomaly_score",
+                    (F.col("anomaly_score") > DEFAULT_CUTOFF).cast("int").alias("prediction"), "sample_size"))
