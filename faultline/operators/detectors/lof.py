@@ -25,12 +25,13 @@ def neighbour_count(train: DataFrame, by: Sequence[str], k: int, exclude_self: b
     training rows themselves, min(k, n) otherwise."""
     n = train.groupBy(*list(by)).agg(F.count(F.lit(1)).alias("_n"))
     eff = F.greatest(F.lit(1), F.least(F.lit(k), F.col("_n") - 1)) if exclude_self else F.least(F.lit(k), F.col("_n"))
-    return n.select(*list(by), eff.cast("int").alias("k"))
+    return n.select(*list(by), eff.cast("int").alias("n_neighbors"))
 
 
 def limit_neighbours(nb: DataFrame, k_table: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Keep ranks up to the group's ``k`` (k_table may add more key columns, e.g. a sweep of k)."""
-    return nb.join(k_table, on=list(by)).where(F.col("rank") <= F.col("k"))
+    """Keep ranks up to the group's ``n_neighbors`` (k_table may add more key columns, e.g.
+    a sweep of k)."""
+    return nb.join(k_table, on=list(by)).where(F.col("rank") <= F.col("n_neighbors")).drop("n_neighbors")
 
 
 def lof_model(train_nb: DataFrame, by: Sequence[str], key: str) -> DataFrame:

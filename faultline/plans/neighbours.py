@@ -163,7 +163,8 @@ def neighbor_sweep(spark: SparkSession, data_dir: str, ks=(10, 20, 50), contamin
     kmax = max(ks)
     n = train.groupBy(*BY).agg(F.count(F.lit(1)).alias("_n"))
     k_fit = n.select(*BY, F.explode(F.array(*[F.lit(k) for k in ks])).alias("k_param"), "_n") \
-             .select(*BY, "k_param", F.greatest(F.lit(1), F.least(F.col("k_param"), F.col("_n") - 1)).alias("k"))
+             .select(*BY, "k_param", F.greatest(F.lit(1), F.least(F.col("k_param"), F.col("_n") - 1))
+                     .alias("n_neighbors"))
     nb_train = materialize(knn_join(train, train, BY, "seq", "seq", CHANNELS, kmax, exclude_self=True))
     nb_test = materialize(knn_join(test, train, BY, "seq", "seq", CHANNELS, kmax))
     by_k = [*BY, "k_param"]
