@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -66,7 +67,12 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputation, and lets a lost executor's work be re-read instead of re-derived.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # a reliable checkpoint writes in a second job; caching first lets that job read the
+    # computed rows instead of computing them again
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return stored
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
