@@ -24,7 +24,7 @@ from faultline.operators.prepare import rows_without_nulls, scaler_fit, scaler_t
 from faultline.operators.quantiles import percentile_by
 from faultline.operators.thresholds import flag, stddev_threshold_table
 from faultline.plans import telemetry as tel
-from faultline.session import materialize
+from faultline.session import materialize, report, scratch_path
 from faultline.sources.cards import FEATURES as CARD_FEATURES
 from faultline.sources.cards import KEY as CARD_KEY
 from faultline.sources.cards import read_cards
@@ -102,9 +102,15 @@ def lof_test_scores(spark: SparkSession, data_dir: str, k: int = 35) -> DataFram
     return materialize(lab.withColumn("prediction", (F.col("anomaly_score") > DEFAULT_CUTOFF).cast("int")))
 
 
-def lof_detector_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale, fit LOF on training readings, score and flag test readings, attach labels."""
-    return lof_test_scores(spark, data_dir).select("machine_id", "seq", "anomaly_score", "prediction", "label")
+def lof_detector_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scale, fit LOF on training readings, score and flag test readings, attach labels.
+    Readings with a null channel are written to a quarantine and the predictions are
+    written partitioned by machine."""
+    out = out_dir or scratch_path(spark, "lof_detector_run")
+    lof_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out}/quarantine")
+    preds = lof_test_scores(spark, data_dir).select("machine_id", "seq", "anomaly_score", "prediction", "label")
+    preds.write.mode("overwrite").partitionBy("machine_id").parquet(f"{out}/predictions")
+    return preds
 
 
 def lof_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,28 +122,42 @@ def lof_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 RULES = ["default", "percentile_95", "percentile_97", "stddev_3"]
 
 
-def lof_benchmark_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One leaderboard row per machine and threshold rule for the LOF scores."""
+def lof_benchmark_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One leaderboard row per machine and threshold rule for the LOF scores, written as
+    the leaderboard. Each rule's cut-offs are computed on their own; a rule that fails is
+    reported and left out while the others go on."""
     s = lof_test_scores(spark, data_dir)
-    p95 = percentile_by(s, BY, "anomaly_score", 0.95, "t_p95")
-    p97 = percentile_by(s, BY, "anomaly_score", 0.97, "t_p97")
-    sd3 = stddev_threshold_table(s, "anomaly_score", 3.0, BY).withColumnRenamed("threshold", "t_sd3")
-    th = p95.join(p97, on=BY, how="full").join(sd3, on=BY, how="full")
-    rules = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(r).alias("rule"), t.alias("threshold_value"))
-                      for i, (r, t) in enumerate([("default", F.lit(None).cast("double")),
-                                                   ("percentile_95", F.col("t_p95")),
-                                                   ("percentile_97", F.col("t_p97")),
-                                                   ("stddev_3", F.col("t_sd3"))])])
-    long = s.join(th, on=BY, how="left").select("machine_id", "anomaly_score", "label", F.inline(rules))
+    rule_tables = [("default", lambda: s.select(*BY).distinct().withColumn("threshold_value",
+                                                                            F.lit(None).cast("double"))),
+                   ("percentile_95", lambda: percentile_by(s, BY, "anomaly_score", 0.95, "threshold_value")),
+                   ("percentile_97", lambda: percentile_by(s, BY, "anomaly_score", 0.97, "threshold_value")),
+                   ("stddev_3", lambda: stddev_threshold_table(s, "anomaly_score", 3.0, BY)
+                    .withColumnRenamed("threshold", "threshold_value"))]
+    parts, failed = [], {}
+    for pos, (rule, make) in enumerate(rule_tables):
+        try:
+            t = materialize(make())
+            parts.append(t.select(*BY, F.lit(pos).alias("position"), F.lit(rule).alias("rule"), "threshold_value"))
+        except Exception as exc:  # a failing rule is recorded; the others still run
+            failed[rule] = f"{type(exc).__name__}: {exc}"
+    if failed:
+        report("lof_benchmark_grid", **{f"failed_{k}": v for k, v in failed.items()})
+    th = parts[0]
+    for p in parts[1:]:
+        th = th.unionByName(p)
+    long = s.select("machine_id", "anomaly_score", "label").join(th, on=BY)
     cut = F.coalesce(F.col("threshold_value"), F.lit(DEFAULT_CUTOFF))
     long = long.withColumn("prediction", (F.col("anomaly_score") > cut).cast("int"))
     labelled = long.where(F.col("label").isNotNull())
     by = ["machine_id", "position", "rule", "threshold_value"]
     det = metrics.detection_metrics(labelled, by=by)
     rank = metrics.ranking_metrics(s.where(F.col("label").isNotNull()), "anomaly_score", "label", BY)
-    return (det.join(rank, on=BY, how="left")
-            .select("machine_id", F.col("position").cast("int"), F.concat(F.lit("lof__"), F.col("rule")).alias("run_id"),
-                    "threshold_value", "precision", "recall", "f1", "roc_auc", "pr_auc"))
+    board = (det.join(rank, on=BY, how="left")
+             .select("machine_id", F.col("position").cast("int"), F.concat(F.lit("lof__"), F.col("rule")).alias("run_id"),
+                     "threshold_value", "precision", "recall", "f1", "roc_auc", "pr_auc"))
+    out = out_dir or scratch_path(spark, "lof_benchmark_grid")
+    board.write.mode("overwrite").parquet(f"{out}/leaderboard")
+    return spark.read.parquet(f"{out}/leaderboard")
 
 
 def lof_incident_rca(spark: SparkSession, data_dir: str, top_k: int = 5) -> DataFrame:

@@ -17,15 +17,19 @@ from faultline.operators import profiling, rca
 from faultline.operators.prepare import scaler_fit, scaler_long, scaler_transform
 from faultline.operators.quantiles import approx_percentile_by
 from faultline.operators.thresholds import threshold_percentile
-from faultline.session import materialize
+from faultline.session import materialize, report, scratch_path
 from faultline.sources.tables import read_table
 from faultline.sources.telemetry import (
     CHANNELS,
     check_label_alignment,
     clean_labels,
     clean_telemetry,
+    incident_line_counts,
+    incident_quarantine,
     parse_incident_notes,
+    quarantined_readings,
     read_raw_telemetry,
+    write_clean_telemetry,
 )
 
 BY = ["machine_id"]
@@ -81,9 +85,18 @@ def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingestion
 
-def ingest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean, positioned reading per machine and instant (see :mod:`faultline.sources.telemetry`)."""
-    return clean_telemetry(read_raw_telemetry(spark, data_dir))
+def ingest_telemetry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One clean, positioned reading per machine and instant (see :mod:`faultline.sources.telemetry`),
+    written partitioned by split and machine with rows of an invalid split quarantined
+    beside it, and read back. Partitions are overwritten, so a rerun (or a restart after
+    a stop) replaces rather than appends; deliveries that keep arriving are handled
+    incrementally by the streaming cleaner."""
+    raw = read_raw_telemetry(spark, data_dir)
+    out = out_dir or scratch_path(spark, "clean_telemetry")
+    clean_rows = clean_telemetry(raw)
+    write_clean_telemetry(clean_rows, quarantined_readings(raw), out)
+    # partition values are read with the written types, not inferred from folder names
+    return spark.read.schema(clean_rows.schema).parquet(f"{out}/clean").select(*clean_rows.columns)
 
 
 def attach_telemetry_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,6 +299,12 @@ def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.population_stability(long, ["machine_id", "feature"], "split", "train", "test", bins=10)
 
 
-def parse_incident_notes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid known-incident lines as intervals of test positions with their channels."""
-    return incidents(spark, data_dir)
+def parse_incident_notes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid known-incident lines as intervals of test positions with their channels;
+    malformed lines are written to a quarantine with their note_id and reason, and the
+    counts of valid, skipped and malformed lines are reported."""
+    notes = read_table(spark, data_dir, "incident_notes")
+    out = out_dir or scratch_path(spark, "incident_notes")
+    incident_quarantine(notes).write.mode("overwrite").parquet(f"{out}/quarantine")
+    report("parse_incident_notes", **incident_line_counts(notes).collect()[0].asDict())
+    return parse_incident_notes(notes)

@@ -3,6 +3,7 @@ lineage cuts."""
 
 from __future__ import annotations
 
+import logging
 import tempfile
 
 from pyspark import StorageLevel
@@ -79,3 +80,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for one run's intermediate tables."""
     import uuid
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+log = logging.getLogger("faultline")
+
+
+def report(job: str, **counts) -> None:
+    """Log a job's side counts (skipped, quarantined, ...) on the driver."""
+    log.warning("%s: %s", job, ", ".join(f"{k}={v}" for k, v in counts.items()))
