@@ -101,12 +101,15 @@ def stratified_split(df: DataFrame, key_col: str, strat_col: str, test_size: flo
 
 def scaler_fit(train: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Wide statistics per group: ``<f>__n``, ``<f>__mean`` and ``<f>__scale`` (population
-    std, or 1 when it is 0 or there are no values). One pass with partial aggregation."""
+    std, or 1 when it is 0 or there are no values; a constant feature counts as std 0
+    even when the floating-point sum leaves a residue). One pass with partial
+    aggregation."""
     by = list(by)
     aggs = []
     for f in features:
-        aggs += [F.count(f).alias(f"{f}__n"), F.avg(f).alias(f"{f}__mean"),
-                 F.stddev_pop(f).alias(f"{f}__std")]
+        # min == max means a constant feature: its std is 0 exactly, not a rounding residue
+        std = F.when(F.min(f) == F.max(f), F.lit(0.0)).otherwise(F.stddev_pop(f))
+        aggs += [F.count(f).alias(f"{f}__n"), F.avg(f).alias(f"{f}__mean"), std.alias(f"{f}__std")]
     stats = train.groupBy(*by).agg(*aggs)
     out = [F.col(c) for c in by]
     for f in features:

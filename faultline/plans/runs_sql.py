@@ -32,3 +32,59 @@ SELECT board_id, position, run_id, metric, value FROM (
   FROM run_board WHERE status = 'success')
 UNPIVOT (value FOR metric IN (precision, recall, f1, roc_auc, pr_auc, rca_hit_at_5))
 """
+
+WORKFLOW_SUMMARY_SQL = """
+WITH b AS (
+  SELECT *, CASE WHEN starts_with(regexp_extract(board_id, 'artifacts/([^/]*)', 1), 'train') THEN 'train'
+                 ELSE 'infer' END AS mode
+  FROM run_board
+),
+best AS (
+  SELECT board_id, run_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY board_id ORDER BY f1 DESC NULLS LAST, position) AS r
+    FROM b WHERE status = 'success') WHERE r = 1
+),
+first AS (
+  SELECT board_id, run_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY board_id ORDER BY position) AS r
+    FROM b WHERE status = 'success') WHERE r = 1
+)
+SELECT b.board_id, b.mode, count(*)::BIGINT AS n_runs, count_if(b.status = 'success')::BIGINT AS n_success,
+       count_if(b.status = 'failed')::BIGINT AS n_failed,
+       any_value(CASE WHEN b.mode = 'train' THEN best.run_id ELSE first.run_id END) AS chosen_run_id
+FROM b LEFT JOIN best USING (board_id) LEFT JOIN first USING (board_id)
+GROUP BY b.board_id, b.mode
+"""
+
+FAILED_RUN_REPORT_SQL = """
+WITH f AS (
+  SELECT board_id, position, run_id, error,
+         list_transform(string_split_regex(error, '\\r?\\n'), lambda s: trim(s, ' \\t\\r\\n')) AS lines
+  FROM run_board WHERE status = 'failed'
+)
+SELECT board_id, position, run_id,
+       CASE WHEN len(list_filter(lines, lambda s: s <> '')) > 0
+            THEN list_filter(lines, lambda s: s <> '')[-1] END AS error_line,
+       CASE WHEN error IS NULL THEN 0 ELSE len(list_filter(lines, lambda s: starts_with(s, 'File '))) END::INT
+         AS n_frames
+FROM f
+"""
+
+RUN_CATALOG_SQL = """
+WITH s AS (
+  SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS run_dir, body FROM run_files
+  WHERE ends_with(path, '/run_summary.json') AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+),
+o AS (
+  SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS run_dir, list(DISTINCT name ORDER BY name) AS outputs
+  FROM (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM run_files)
+  WHERE name IN ('predictions.csv', 'root_causes.csv', 'segment_root_causes.csv', 'event_matches.csv')
+  GROUP BY 1
+)
+SELECT s.path, s.run_dir, json_extract_string(body, '$.run_id') AS run_id,
+       json_extract_string(body, '$.workflow') AS workflow, json_extract_string(body, '$.mode') AS mode,
+       json_extract_string(body, '$.detector.name') AS detector_name,
+       json_extract_string(body, '$.threshold.strategy') AS threshold_strategy,
+       json_extract_string(body, '$.generated_at') AS generated_at, coalesce(o.outputs, []::VARCHAR[]) AS outputs
+FROM s LEFT JOIN o USING (run_dir)
+"""

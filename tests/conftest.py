@@ -50,30 +50,42 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, places: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places) + 0.0
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
 
 
-def as_rows(rows, places: int = 6) -> list[tuple]:
-    out = []
-    for r in rows:
-        vals = r.asDict().values() if hasattr(r, "asDict") else r
-        out.append(tuple(_norm(v, places) for v in vals))
-    return sorted(out, key=repr)
+def _sort_key(row: tuple):
+    # exact fields first, then doubles rounded coarsely, so last-digit noise cannot reorder rows
+    exact = tuple(repr(v) for v in row if not isinstance(v, float))
+    approx = tuple(round(v, 4) for v in row if isinstance(v, float))
+    return exact, approx
 
 
-def assert_same_rows(spark_df, sql: str, data_dir: str, places: int = 6) -> None:
-    """The Spark result and the SQL result hold the same rows (doubles rounded)."""
-    got = as_rows(spark_df.collect(), places)
-    want = as_rows(duck(data_dir).execute(sql).fetchall(), places)
+def as_rows(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in (r.asDict().values() if hasattr(r, "asDict") else r)) for r in rows]
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    return a == b
+
+
+def assert_same_rows(spark_df, sql: str, data_dir: str, tol: float = 1e-7) -> None:
+    """The Spark result and the SQL result hold the same rows (doubles within ``tol``)."""
+    got = as_rows(spark_df.collect())
+    want = as_rows(duck(data_dir).execute(sql).fetchall())
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    mismatched = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatched = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
     assert not mismatched, f"{len(mismatched)} rows differ, first: {mismatched[0]}"

@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.plans import cards, runs, telemetry
-from faultline.plans import cards_sql, runs_sql, telemetry_sql
+from faultline.plans import cards, runs, sensors, telemetry
+from faultline.plans import cards_sql, runs_sql, sensors_sql, telemetry_sql
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -17,10 +17,50 @@ CASES = [
     ("corrections_log", telemetry.corrections_log, telemetry_sql.CORRECTIONS_LOG_SQL),
     ("reference_profile", telemetry.reference_profile_job, telemetry_sql.REFERENCE_PROFILE_SQL),
     ("parse_incident_notes", telemetry.parse_incident_notes_job, telemetry_sql.PARSE_INCIDENT_NOTES_SQL),
+    ("scaler_fit", telemetry.scaler_fit_job, telemetry_sql.SCALER_FIT_SQL),
+    ("scaler_transform", telemetry.scaler_transform_job, telemetry_sql.SCALER_TRANSFORM_SQL),
+    ("feature_validation", telemetry.feature_validation, telemetry_sql.FEATURE_VALIDATION_SQL),
+    ("telemetry_dataset_summary", telemetry.telemetry_dataset_summary, telemetry_sql.TELEMETRY_DATASET_SUMMARY_SQL),
+    ("attach_telemetry_labels", telemetry.attach_telemetry_labels, telemetry_sql.ATTACH_TELEMETRY_LABELS_SQL),
+    ("score_timeline", telemetry.score_timeline, telemetry_sql.SCORE_TIMELINE_SQL),
+    ("feature_contributions", telemetry.feature_contributions, telemetry_sql.FEATURE_CONTRIBUTIONS_SQL),
+    ("root_causes_global", telemetry.root_causes_global, telemetry_sql.ROOT_CAUSES_GLOBAL_SQL),
+    ("root_causes_by_segment", telemetry.root_causes_by_segment, telemetry_sql.ROOT_CAUSES_BY_SEGMENT_SQL),
+    ("match_incidents", telemetry.match_incidents, telemetry_sql.MATCH_INCIDENTS_SQL),
+    ("rca_hit_rate", telemetry.rca_hit_rate, telemetry_sql.RCA_HIT_RATE_SQL),
+    ("describe_features", telemetry.describe_features, telemetry_sql.DESCRIBE_FEATURES_SQL),
+    ("population_stability", telemetry.population_stability, telemetry_sql.POPULATION_STABILITY_SQL),
+    ("deviation_exceedances", telemetry.deviation_exceedances, telemetry_sql.DEVIATION_EXCEEDANCES_SQL),
+    ("dominant_feature", telemetry.dominant_feature, telemetry_sql.DOMINANT_FEATURE_SQL),
+    ("dominant_feature_counts", telemetry.dominant_feature_counts, telemetry_sql.DOMINANT_FEATURE_COUNTS_SQL),
+    ("inference_baseline", telemetry.inference_baseline_job, telemetry_sql.INFERENCE_BASELINE_SQL),
     ("threshold_percentile", cards.threshold_percentile_job, cards_sql.THRESHOLD_PERCENTILE_SQL),
     ("confusion_matrix", cards.confusion_matrix, cards_sql.CONFUSION_MATRIX_SQL),
     ("roc_auc", cards.roc_auc, cards_sql.ROC_AUC_SQL),
     ("top_anomalies", cards.top_anomalies, cards_sql.TOP_ANOMALIES_SQL),
+    ("threshold_stddev", cards.threshold_stddev_job, cards_sql.THRESHOLD_STDDEV_SQL),
+    ("threshold_value", cards.threshold_value_job, cards_sql.THRESHOLD_VALUE_SQL),
+    ("threshold_sweep", cards.threshold_sweep_job, cards_sql.THRESHOLD_SWEEP_SQL),
+    ("detection_metrics", cards.detection_metrics, cards_sql.DETECTION_METRICS_SQL),
+    ("classification_report", cards.classification_report, cards_sql.CLASSIFICATION_REPORT_SQL),
+    ("anomaly_rate", cards.anomaly_rate, cards_sql.ANOMALY_RATE_SQL),
+    ("tag_outcomes", cards.tag_outcomes, cards_sql.TAG_OUTCOMES_SQL),
+    ("outcome_score_stats", cards.outcome_score_stats, cards_sql.OUTCOME_SCORE_STATS_SQL),
+    ("precision_at_n", cards.precision_at_n, cards_sql.PRECISION_AT_N_SQL),
+    ("compare_models", cards.compare_models, cards_sql.COMPARE_MODELS_SQL),
+    ("clip_scores", cards.clip_scores, cards_sql.CLIP_SCORES_SQL),
+    ("binarize_label", cards.binarize_label_job, cards_sql.BINARIZE_LABEL_SQL),
+    ("normal_only", cards.normal_only_job, cards_sql.NORMAL_ONLY_SQL),
+    ("read_feature_table", cards.read_feature_table, cards_sql.READ_FEATURE_TABLE_SQL),
+    ("select_features", cards.select_features_job, cards_sql.READ_FEATURE_TABLE_SQL),
+    ("average_precision", cards.average_precision, cards_sql.ROC_AUC_SQL),
+    ("feature_histogram", cards.feature_histogram, cards_sql.FEATURE_HISTOGRAM_SQL),
+    ("score_histogram", cards.score_histogram, cards_sql.SCORE_HISTOGRAM_SQL),
+    ("sensor_dataset_summary", sensors.sensor_dataset_summary, sensors_sql.SENSOR_DATASET_SUMMARY_SQL),
+    ("ingest_sensor_logs", sensors.ingest_sensor_logs, sensors_sql.INGEST_SENSOR_LOGS_SQL),
+    ("workflow_summary", runs.workflow_summary, runs_sql.WORKFLOW_SUMMARY_SQL),
+    ("failed_run_report", runs.failed_run_report, runs_sql.FAILED_RUN_REPORT_SQL),
+    ("run_catalog", runs.run_catalog, runs_sql.RUN_CATALOG_SQL),
     ("leaderboard_catalog", runs.leaderboard_catalog, runs_sql.LEADERBOARD_CATALOG_SQL),
     ("select_best_run", runs.select_best_run, runs_sql.SELECT_BEST_RUN_SQL),
     ("duplicate_run_ids", runs.duplicate_run_ids, runs_sql.DUPLICATE_RUN_IDS_SQL),
@@ -35,10 +75,13 @@ def test_matches_sql_regular(spark, sf001, name, job, sql):
 
 
 ODD = ["ingest", "flagged_rows", "corrections_log", "parse_incident_notes", "threshold_percentile",
-       "select_best_run", "link_runs", "duplicate_run_ids"]
+       "select_best_run", "link_runs", "duplicate_run_ids", "attach_telemetry_labels", "feature_validation",
+       "match_incidents", "population_stability", "dominant_feature", "score_histogram", "feature_histogram",
+       "classification_report", "sensor_dataset_summary", "ingest_sensor_logs", "run_catalog", "workflow_summary",
+       "failed_run_report"]
 
 
-@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ODD], ids=ODD)
+@pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ODD], ids=[c[0] for c in CASES if c[0] in ODD])
 def test_matches_sql_odd_rows(spark, odd, name, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
 
