@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.plans import cards, runs, sensors, telemetry
-from faultline.plans import cards_sql, runs_sql, sensors_sql, telemetry_sql
+from faultline.plans import cards, neighbours, runs, sensors, telemetry
+from faultline.plans import cards_sql, neighbours_sql, runs_sql, sensors_sql, telemetry_sql
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -34,6 +34,12 @@ CASES = [
     ("dominant_feature", telemetry.dominant_feature, telemetry_sql.DOMINANT_FEATURE_SQL),
     ("dominant_feature_counts", telemetry.dominant_feature_counts, telemetry_sql.DOMINANT_FEATURE_COUNTS_SQL),
     ("inference_baseline", telemetry.inference_baseline_job, telemetry_sql.INFERENCE_BASELINE_SQL),
+    ("knn_join", neighbours.knn_join_job, neighbours_sql.KNN_JOIN_SQL),
+    ("lof_fit", neighbours.lof_fit_job, neighbours_sql.LOF_FIT_SQL),
+    ("orient_scores", neighbours.orient_scores_job, neighbours_sql.ORIENT_SCORES_SQL),
+    ("lof_detector_run", neighbours.lof_detector_run, neighbours_sql.LOF_DETECTOR_RUN_SQL),
+    ("lof_contamination_predict", neighbours.lof_contamination_predict, neighbours_sql.LOF_CONTAMINATION_PREDICT_SQL),
+    ("lof_benchmark_grid", neighbours.lof_benchmark_grid, neighbours_sql.LOF_BENCHMARK_GRID_SQL),
     ("threshold_percentile", cards.threshold_percentile_job, cards_sql.THRESHOLD_PERCENTILE_SQL),
     ("confusion_matrix", cards.confusion_matrix, cards_sql.CONFUSION_MATRIX_SQL),
     ("roc_auc", cards.roc_auc, cards_sql.ROC_AUC_SQL),
@@ -78,7 +84,7 @@ ODD = ["ingest", "flagged_rows", "corrections_log", "parse_incident_notes", "thr
        "select_best_run", "link_runs", "duplicate_run_ids", "attach_telemetry_labels", "feature_validation",
        "match_incidents", "population_stability", "dominant_feature", "score_histogram", "feature_histogram",
        "classification_report", "sensor_dataset_summary", "ingest_sensor_logs", "run_catalog", "workflow_summary",
-       "failed_run_report"]
+       "failed_run_report", "lof_fit", "lof_detector_run"]
 
 
 @pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ODD], ids=[c[0] for c in CASES if c[0] in ODD])
