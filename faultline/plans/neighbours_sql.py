@@ -4,7 +4,7 @@ blocked Spark jobs against an independent engine (DuckDB) on small tables."""
 
 from __future__ import annotations
 
-from faultline.plans.telemetry_sql import CHANNELS, CLEAN_CTE, LABELS_CTE, _each
+from faultline.plans.telemetry_sql import CHANNELS, CLEAN_CTE, LABELS_CTE, RCA_TAIL_CTE, _each
 
 
 def _scaled(stats_rows: str) -> str:
@@ -126,5 +126,96 @@ SELECT m.machine_id, m.position::INT AS position, 'lof__' || m.rule AS run_id, m
 FROM m LEFT JOIN auc a USING (machine_id)
 """
 
-__all__ = ["CHANNELS", "KNN_JOIN_SQL", "LOF_FIT_SQL", "ORIENT_SCORES_SQL", "LOF_DETECTOR_RUN_SQL",
-           "LOF_CONTAMINATION_PREDICT_SQL", "LOF_BENCHMARK_GRID_SQL"]
+
+LOF_INCIDENT_RCA_SQL = f"""
+WITH {CLEAN_CTE}, {_lof(35, _scaled("complete"))},
+flags AS (SELECT machine_id, seq, (anomaly_score > 1.5)::INT AS prediction FROM scores),
+{RCA_TAIL_CTE}
+SELECT machine_id, note_id, start_seq, end_seq, matched_segment_id, predicted_top_features, hit_at_k FROM matches
+"""
+
+NEIGHBOR_SWEEP_SQL = f"""
+WITH {CLEAN_CTE}, {LABELS_CTE}, {_scaled("clean")},
+ks AS (SELECT machine_id, kp, greatest(1, least(kp, count(*) - 1)) AS k
+       FROM tr, (VALUES (10), (20), (50)) v(kp) GROUP BY machine_id, kp),
+fitpairs AS (
+  SELECT p.machine_id, p.seq, o.seq AS nb, list_distance(p.v, o.v) AS d,
+         row_number() OVER (PARTITION BY p.machine_id, p.seq ORDER BY list_distance(p.v, o.v), o.seq) AS rank
+  FROM tr p JOIN tr o ON o.machine_id = p.machine_id AND o.seq <> p.seq
+),
+fitnb AS (SELECT f.*, ks.kp FROM fitpairs f JOIN ks USING (machine_id) WHERE f.rank <= ks.k),
+kd AS (SELECT machine_id, kp, seq, max(d) AS k_distance FROM fitnb GROUP BY ALL),
+lrd AS (
+  SELECT f.machine_id, f.kp, f.seq, 1 / (avg(greatest(f.d, kd.k_distance)) + 1e-10) AS lrd
+  FROM fitnb f JOIN kd ON kd.machine_id = f.machine_id AND kd.kp = f.kp AND kd.seq = f.nb GROUP BY ALL
+),
+model AS (
+  SELECT f.machine_id, f.kp, f.seq, any_value(kd.k_distance) AS k_distance, any_value(l.lrd) AS lrd,
+         avg(l2.lrd) / any_value(l.lrd) AS lof
+  FROM fitnb f JOIN kd USING (machine_id, kp, seq) JOIN lrd l USING (machine_id, kp, seq)
+  JOIN lrd l2 ON l2.machine_id = f.machine_id AND l2.kp = f.kp AND l2.seq = f.nb
+  GROUP BY f.machine_id, f.kp, f.seq
+),
+testpairs AS (
+  SELECT q.machine_id, q.seq, q.ts, o.seq AS nb, list_distance(q.v, o.v) AS d,
+         row_number() OVER (PARTITION BY q.machine_id, q.seq ORDER BY list_distance(q.v, o.v), o.seq) AS rank
+  FROM te q JOIN tr o USING (machine_id)
+),
+testnb AS (SELECT t.*, ks.kp FROM testpairs t JOIN ks USING (machine_id) WHERE t.rank <= ks.k),
+scores AS (
+  SELECT t.machine_id, t.kp, t.seq, any_value(t.ts) AS ts,
+         avg(m.lrd) * (avg(greatest(t.d, m.k_distance)) + 1e-10) AS s
+  FROM testnb t JOIN model m ON m.machine_id = t.machine_id AND m.kp = t.kp AND m.seq = t.nb GROUP BY ALL
+),
+cut AS (SELECT machine_id, kp, quantile_cont(lof, 0.99) AS cutoff FROM model GROUP BY ALL),
+lab AS (
+  SELECT s.*, l.label, coalesce(s.s > c.cutoff, false) AS f
+  FROM scores s JOIN cut c USING (machine_id, kp) JOIN labels l ON l.machine_id = s.machine_id AND l.ts = s.ts
+  WHERE l.label IS NOT NULL
+),
+cm AS (SELECT machine_id, kp, count_if(f) AS nf, count_if(f AND label = 1) AS tp, count_if(f AND label <> 1) AS fp,
+              count_if(NOT f AND label = 1) AS fn FROM lab GROUP BY ALL),
+g AS (SELECT machine_id, kp, s, count_if(label = 1) AS p, count_if(label <> 1) AS n FROM lab GROUP BY ALL),
+c AS (SELECT *, sum(p) OVER w AS ctp FROM g WINDOW w AS (PARTITION BY machine_id, kp ORDER BY s DESC)),
+auc AS (SELECT machine_id, kp,
+               CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(n * (ctp - p / 2.0)) / (sum(p) * sum(n)) END AS roc_auc
+        FROM c GROUP BY ALL),
+m AS (SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS pr, coalesce(tp / nullif(tp + fn, 0), 0) AS rc FROM cm)
+SELECT m.machine_id, m.kp::INT AS k, m.pr AS precision, m.rc AS recall,
+       coalesce(2 * m.pr * m.rc / nullif(m.pr + m.rc, 0), 0) AS f1, a.roc_auc, m.nf::BIGINT AS n_flagged
+FROM m LEFT JOIN auc a USING (machine_id, kp)
+"""
+
+CARD_FEATURES = [f"v{i}" for i in range(1, 29)] + ["amount"]
+_CARD = ", ".join(CARD_FEATURES)
+
+LOF_DATA_ONLY_SQL = f"""
+WITH cards AS (
+  SELECT * FROM card_payments WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in CARD_FEATURES)}
+),
+st AS (SELECT {", ".join(f"avg({c}) AS m_{c}, coalesce(nullif(stddev_pop({c}), 0), 1) AS s_{c}" for c in CARD_FEATURES)}
+       FROM cards),
+sc AS (SELECT txn_id, [{", ".join(f"({c} - m_{c}) / s_{c}" for c in CARD_FEATURES)}]::DOUBLE[] AS v FROM cards, st),
+kk AS (SELECT greatest(1, least(35, count(*) - 1)) AS k FROM sc),
+pairs AS (
+  SELECT p.txn_id, o.txn_id AS nb, list_distance(p.v, o.v) AS d FROM sc p, sc o
+),
+fitnb AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY d, nb) AS rank FROM pairs WHERE nb <> txn_id), kk
+  WHERE rank <= k
+),
+kd AS (SELECT txn_id, max(d) AS k_distance FROM fitnb GROUP BY txn_id),
+lrd AS (SELECT f.txn_id, 1 / (avg(greatest(f.d, kd.k_distance)) + 1e-10) AS lrd
+        FROM fitnb f JOIN kd ON kd.txn_id = f.nb GROUP BY f.txn_id),
+model AS (SELECT kd.txn_id, kd.k_distance, l.lrd FROM kd JOIN lrd l USING (txn_id)),
+scorenb AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY d, nb) AS rank FROM pairs), kk
+  WHERE rank <= k
+),
+scores AS (
+  SELECT s.txn_id, avg(m.lrd) * (avg(greatest(s.d, m.k_distance)) + 1e-10) AS anomaly_score
+  FROM scorenb s JOIN model m ON m.txn_id = s.nb GROUP BY s.txn_id
+)
+SELECT txn_id, anomaly_score, (anomaly_score > 1.5)::INT AS prediction FROM scores
+"""

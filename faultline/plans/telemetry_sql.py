@@ -226,7 +226,8 @@ WITH {CLEAN_CTE}, {LONG_TRAIN_CTE}, {FLOOR_PROFILE_CTE}, {CONTRIB_CTE}
 SELECT machine_id, seq, feature, contribution FROM contrib
 """
 
-RCA_CTE = f"""{SCORED_CTE}, {LONG_TRAIN_CTE}, {FLOOR_PROFILE_CTE}, {CONTRIB_CTE},
+# root causes of the rows that a ``flags`` relation (machine_id, seq, prediction) marks
+RCA_TAIL_CTE = f"""{LONG_TRAIN_CTE}, {FLOOR_PROFILE_CTE}, {CONTRIB_CTE},
 runs AS (
   SELECT machine_id, seq, seq - row_number() OVER (PARTITION BY machine_id ORDER BY seq) AS island
   FROM flags WHERE prediction = 1
@@ -266,6 +267,8 @@ matches AS (
   LEFT JOIN tops t ON t.machine_id = i.machine_id AND t.segment_id = m.segment_id
 )"""
 
+RCA_CTE = f"""{SCORED_CTE}, {RCA_TAIL_CTE}"""
+
 ROOT_CAUSES_GLOBAL_SQL = f"""
 WITH {RCA_CTE},
 means AS (

@@ -40,6 +40,9 @@ CASES = [
     ("lof_detector_run", neighbours.lof_detector_run, neighbours_sql.LOF_DETECTOR_RUN_SQL),
     ("lof_contamination_predict", neighbours.lof_contamination_predict, neighbours_sql.LOF_CONTAMINATION_PREDICT_SQL),
     ("lof_benchmark_grid", neighbours.lof_benchmark_grid, neighbours_sql.LOF_BENCHMARK_GRID_SQL),
+    ("lof_incident_rca", neighbours.lof_incident_rca, neighbours_sql.LOF_INCIDENT_RCA_SQL),
+    ("neighbor_sweep", neighbours.neighbor_sweep, neighbours_sql.NEIGHBOR_SWEEP_SQL),
+    ("lof_data_only", neighbours.lof_data_only, neighbours_sql.LOF_DATA_ONLY_SQL),
     ("threshold_percentile", cards.threshold_percentile_job, cards_sql.THRESHOLD_PERCENTILE_SQL),
     ("confusion_matrix", cards.confusion_matrix, cards_sql.CONFUSION_MATRIX_SQL),
     ("roc_auc", cards.roc_auc, cards_sql.ROC_AUC_SQL),
