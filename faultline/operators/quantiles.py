@@ -81,8 +81,22 @@ def percentiles_array(df: DataFrame, by: Sequence[str], value_col: str, qs: Sequ
 
 def approx_percentile_by(df: DataFrame, by: Sequence[str], value_col: str, q: float,
                          rel_error: float = 0.005, out_col: str = "threshold") -> DataFrame:
-    """Approximate percentile per group from a mergeable sketch: the returned value's
-    rank is within ``rel_error * n`` of the exact position; one pass, bounded memory."""
+    """Approximate percentile per group from a mergeable sketch, in one pass with bounded
+    memory. The result is a value of the group whose rank lies within about
+    ``rel_error * n + 0.001 * n`` of the interpolation position ``q * (n - 1)``.
+
+    A sketch answers "the value at rank ceil(p * n)", which can sit almost one rank away
+    from ``q * (n - 1)``; for small groups that alone exceeds a relative bound. So the
+    sketch is asked for a fine grid of percentages around ``q`` (steps of 0.001), and
+    each group keeps the answer whose nominal rank is nearest its own target.
+    """
     acc = max(1, int(round(1.0 / rel_error)))
-    return (df.where(F.col(value_col).isNotNull() & ~F.isnan(value_col)).groupBy(*list(by))
-            .agg(F.percentile_approx(value_col, float(q), acc).alias(out_col)))
+    grid = sorted({min(1.0, max(0.0, round(q + j / 1000.0, 6))) for j in range(-20, 21)})
+    vals = df.where(F.col(value_col).isNotNull() & ~F.isnan(value_col))
+    agg = vals.groupBy(*list(by)).agg(F.count(F.lit(1)).alias("_n"),
+                                      F.percentile_approx(value_col, grid, acc).alias("_v"))
+    target = F.lit(float(q)) * (F.col("_n") - 1)
+    cands = F.array(*[F.struct(F.abs(F.ceil(F.lit(p) * F.col("_n")) - 1 - target).alias("_d"),
+                               F.lit(i).alias("_i"), F.col("_v")[i].alias("_value"))
+                      for i, p in enumerate(grid)])
+    return agg.select(*list(by), F.array_min(cands)["_value"].alias(out_col))
