@@ -287,7 +287,7 @@ def write_grid(result: GridResult, ds: Dataset, root: str, workflow: str, mode:
         result.matches.write.mode("overwrite").partitionBy("run_id").parquet(f"{runs}/event_matches")
     summary = result.leaderboard.select(
         *ds.by, "run_id", F.lit(workflow).alias("workflow"), F.lit(mode).alias("mode"),
-        F.lit(ds.name).alias("dataset"), F.struct("detector_name", "threshold_strategy").alias("config"),
+        F.lit(ds.name).alias("dataset_name"), F.struct("detector_name", "threshold_strategy").alias("config"),
         F.struct(*BOARD_METRICS).alias("metrics"), "status", "error",
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss").alias("generated_at"))
     summary.write.mode("overwrite").partitionBy("run_id").json(f"{runs}/run_summary")
