@@ -139,11 +139,13 @@ def parse_incident_lines(notes: DataFrame) -> DataFrame:
     line = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     skipped = line.isNull() | (line == "") | line.startswith("#")
     shaped = line.rlike(_VALID_NOTE)
+    # get() gives null past the end, so lines without ':' or '-' (comments, junk) do not fail
     head = F.split(line, ":", 2)
-    bounds = F.split(head[0], "-", 2)
-    start = bounds[0].try_cast("long")
-    end = bounds[1].try_cast("long")
-    items = F.transform(F.split(head[1], ","), lambda s: F.trim(s).try_cast("long"))
+    bounds = F.split(F.get(head, 0), "-", 2)
+    start = F.get(bounds, 0).try_cast("long")
+    end = F.get(bounds, 1).try_cast("long")
+    items = F.transform(F.split(F.get(head, 1), ","),
+                        lambda s: F.regexp_replace(s, r"^\s+|\s+$", "").try_cast("long"))
     low_channel = F.exists(items, lambda c: c < 1)
     status = (F.when(skipped, F.lit("skipped"))
               .when(~shaped | start.isNull() | end.isNull()
