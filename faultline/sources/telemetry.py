@@ -87,9 +87,13 @@ def write_clean_telemetry(clean: DataFrame, quarantine: DataFrame, path: str) ->
     being written, so a rerun never appends duplicates.
     """
     spark = clean.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (clean.repartition("split", "machine_id").write.mode("overwrite")
-     .partitionBy("split", "machine_id").parquet(f"{path}/clean"))
+    try:
+        (clean.repartition("split", "machine_id").write.mode("overwrite")
+         .partitionBy("split", "machine_id").parquet(f"{path}/clean"))
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
 
 
