@@ -90,10 +90,11 @@ def lof_contamination_predict(spark: SparkSession, data_dir: str, k: int = 20,
     return f.select("machine_id", "seq", "anomaly_score", "cutoff", "prediction")
 
 
-def lof_test_scores(spark: SparkSession, data_dir: str, k: int = 35) -> DataFrame:
+def lof_test_scores(spark: SparkSession, data_dir: str, k: int = 35, readings: DataFrame | None = None) -> DataFrame:
     """Per machine: LOF of each complete test reading against the training readings,
-    flag above 1.5, and the reading's label."""
-    readings = tel.clean(spark, data_dir)
+    flag above 1.5, and the reading's label. ``readings`` are the clean readings when
+    the caller already has them."""
+    readings = readings if readings is not None else tel.clean(spark, data_dir)
     train, test = scaled_inputs(readings, stats_on_complete_rows=True)
     model, k_table = _lof_model(train, k)
     scores = score_lof(test, train, model, k_table, BY, "seq", "seq", CHANNELS, k)
@@ -107,16 +108,18 @@ def lof_detector_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Readings with a null channel are written to a quarantine and the predictions are
     written partitioned by machine."""
     out = out_dir or scratch_path(spark, "lof_detector_run")
-    lof_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out}/quarantine")
-    preds = lof_test_scores(spark, data_dir).select("machine_id", "seq", "anomaly_score", "prediction", "label")
+    readings = tel.clean(spark, data_dir)
+    lof_quarantine(spark, data_dir, readings).write.mode("overwrite").parquet(f"{out}/quarantine")
+    preds = lof_test_scores(spark, data_dir, readings=readings).select("machine_id", "seq", "anomaly_score",
+                                                                       "prediction", "label")
     preds.write.mode("overwrite").partitionBy("machine_id").parquet(f"{out}/predictions")
     return preds
 
 
-def lof_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def lof_quarantine(spark: SparkSession, data_dir: str, readings: DataFrame | None = None) -> DataFrame:
     """Clean readings left out of LOF because a channel is null."""
     from faultline.operators.prepare import rows_with_nulls
-    return rows_with_nulls(tel.clean(spark, data_dir), CHANNELS)
+    return rows_with_nulls(readings if readings is not None else tel.clean(spark, data_dir), CHANNELS)
 
 
 RULES = ["default", "percentile_95", "percentile_97", "stddev_3"]
@@ -163,7 +166,7 @@ def lof_benchmark_grid(spark: SparkSession, data_dir: str, out_dir: str | None =
 def lof_incident_rca(spark: SparkSession, data_dir: str, top_k: int = 5) -> DataFrame:
     """Segments of LOF flags per machine, their top causes, and incident matches."""
     readings = tel.clean(spark, data_dir)
-    s = lof_test_scores(spark, data_dir)
+    s = lof_test_scores(spark, data_dir, readings=readings)
     flagged = s.where(F.col("prediction") == 1).join(readings.select("machine_id", "seq", "split", *CHANNELS)
                                                     .where(F.col("split") == "test"), on=["machine_id", "seq"])
     prof = rca.reference_profile(tel.train_of(readings), CHANNELS, BY)
