@@ -215,7 +215,7 @@ FROM (SELECT g.*, coalesce(counts.c, 0) AS c FROM grid g LEFT JOIN counts USING
 
 
 FEATURE_HISTOGRAM_SQL = _histogram(
-    "SELECT class::INT AS label, amount AS x FROM card_payments WHERE amount IS NOT NULL AND NOT isnan(amount)",
+    "SELECT class::INT AS label, amount AS x FROM card_payments WHERE amount IS NOT NULL AND NOT (isnan(amount) OR lower(amount::VARCHAR) LIKE '%nan%')",
     "label", 30, False)
 
 SCORE_HISTOGRAM_SQL = _histogram(

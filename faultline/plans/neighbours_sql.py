@@ -191,7 +191,7 @@ _CARD = ", ".join(CARD_FEATURES)
 
 LOF_DATA_ONLY_SQL = f"""
 WITH cards AS (
-  SELECT * FROM card_payments WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in CARD_FEATURES)}
+  SELECT * FROM card_payments WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT (isnan({c}) OR lower({c}::VARCHAR) LIKE '%nan%')" for c in CARD_FEATURES)}
 ),
 st AS (SELECT {", ".join(f"avg({c}) AS m_{c}, coalesce(nullif(stddev_pop({c}), 0), 1) AS s_{c}" for c in CARD_FEATURES)}
        FROM cards),

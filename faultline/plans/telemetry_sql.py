@@ -14,7 +14,9 @@ def _each(template: str, sep: str = ", ") -> str:
     return sep.join(template.format(c=c) for c in CHANNELS)
 
 
-# one clean reading per (machine_id, ts): latest arrival, then highest reading_id
+# one clean reading per (machine_id, ts): latest arrival, then highest reading_id. NaN is
+# also recognised by its text, because DuckDB's isnan() and comparisons miss some NaN
+# encodings read from Parquet
 CLEAN_CTE = f"""
 clean_raw AS (
   SELECT * FROM (
@@ -24,7 +26,7 @@ clean_raw AS (
 clean AS (
   SELECT machine_id, split,
          (row_number() OVER (PARTITION BY machine_id, split ORDER BY ts) - 1)::BIGINT AS seq,
-         ts, reading_id, {_each("CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}")}, ingested_at
+         ts, reading_id, {_each("CASE WHEN (isnan({c}) OR lower({c}::VARCHAR) LIKE '%nan%') THEN NULL ELSE {c} END AS {c}")}, ingested_at
   FROM clean_raw
 )"""
 
@@ -86,7 +88,7 @@ f AS (SELECT * FROM ordered WHERE _first = 1 AND n_versions >= 2),
 l AS (SELECT * FROM ordered WHERE _last = 1 AND n_versions >= 2)
 SELECT f.machine_id, f.ts, f.n_versions::BIGINT AS n_versions, f.reading_id AS first_reading_id,
        l.reading_id AS final_reading_id,
-       greatest({_each("CASE WHEN isnan(f.{c}) OR isnan(l.{c}) THEN NULL ELSE abs(l.{c} - f.{c}) END")})
+       greatest({_each("CASE WHEN (isnan(f.{c}) OR lower(f.{c}::VARCHAR) LIKE '%nan%') OR (isnan(l.{c}) OR lower(l.{c}::VARCHAR) LIKE '%nan%') THEN NULL ELSE abs(l.{c} - f.{c}) END")})
          AS max_abs_change
 FROM f JOIN l USING (machine_id, ts)
 """

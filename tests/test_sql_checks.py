@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.plans import cards, neighbours, runs, sensors, telemetry
-from faultline.plans import cards_sql, neighbours_sql, runs_sql, sensors_sql, telemetry_sql
+from faultline.plans import cards, neighbours, runs, sensors, streams, telemetry
+from faultline.plans import cards_sql, neighbours_sql, runs_sql, sensors_sql, streams_sql, telemetry_sql
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -70,6 +70,7 @@ CASES = [
     ("workflow_summary", runs.workflow_summary, runs_sql.WORKFLOW_SUMMARY_SQL),
     ("failed_run_report", runs.failed_run_report, runs_sql.FAILED_RUN_REPORT_SQL),
     ("run_catalog", runs.run_catalog, runs_sql.RUN_CATALOG_SQL),
+    ("merge_telemetry_batches", streams.merge_telemetry_batches, streams_sql.MERGE_TELEMETRY_BATCHES_SQL),
     ("leaderboard_catalog", runs.leaderboard_catalog, runs_sql.LEADERBOARD_CATALOG_SQL),
     ("select_best_run", runs.select_best_run, runs_sql.SELECT_BEST_RUN_SQL),
     ("duplicate_run_ids", runs.duplicate_run_ids, runs_sql.DUPLICATE_RUN_IDS_SQL),
