@@ -1,0 +1,140 @@
+"""Secrets in texts: by pattern, and by tests for randomness.
+
+Patterns find assignments to names like password, access keys and long hex strings. Beyond
+them, every token of 20 or more characters from an encoding's alphabet is put to a battery of
+tests:
+
+* the chi-squared statistic of its characters against an even use of the alphabet,
+* the number of runs above and below the middle of the alphabet,
+* the correlation of each character with the next.
+
+The alphabet is the smallest of hex, lower-case base 36, base 62 and base 64 that holds the
+token. The last two tests drop tokens that no random source would give. The first yields the
+chance that ordinary text uses its characters as evenly; among the tokens of one alphabet and
+length class the Benjamini-Hochberg procedure then bounds the share of false finds, so short
+tokens, for which the test says little, need more evidence than long ones. Ranks come from
+counts per p-value step; no sort of all tokens is needed.
+
+Null texts count as empty. Everything runs in built-in expressions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
+
+from faultline.llm.storage import store
+
+ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ACCESS = r"AKIA[A-Z0-9]+"
+HEX = r"[0-9a-f]{32,}"
+TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+
+DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+ALPHABETS = {"hex": DIGITS + "abcdef", "base36": DIGITS + LOWER, "base62": DIGITS + LOWER + UPPER,
+             "base64": UPPER + LOWER + DIGITS + "+/-_="}
+#: The chance that two characters of ordinary text are equal.
+TEXT_REPEATS = 0.06
+STEPS_PER_TEN = 50
+
+
+def _matches(pattern: str, kind: str) -> Column:
+    """All matches as structs (start, end, kind, value), in order, in code points."""
+    values = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    gaps = F.split("text", pattern, -1)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>").alias("spans"))
+
+    def add(state: Column, pair: Column) -> Column:
+        begin = state["at"] + F.length(pair["gap"])
+        end = begin + F.length(pair["value"])
+        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["value"].alias("value"))
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(values)).alias("gap"), values.alias("value"))
+    return F.aggregate(pairs, start, add, lambda state: state["spans"])
+
+
+def _upper_tail(z: Column) -> Column:
+    """The chance that a standard normal value exceeds ``z`` (a polynomial with errors below 1e-7)."""
+    x = F.abs(z) / 2 ** 0.5
+    t = 1 / (1 + 0.3275911 * x)
+    tail = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
+    tail = F.least(tail * F.exp(-x * x), F.lit(1.0)) / 2
+    return F.when(z >= 0, tail).otherwise(1 - tail)
+
+
+def battery(tokens: DataFrame) -> DataFrame:
+    """``tokens`` (value) with ``encoding``, ``p_even``, ``p_runs`` and ``p_serial`` appended.
+
+    ``p_even`` is small if ordinary text would hardly use its characters so evenly; the others are
+    small if a random source would hardly give such runs or such a correlation.
+    """
+    value = F.col("value")
+    encoding = (F.when(value.rlike("^[0-9a-f]+$"), "hex").when(value.rlike("^[0-9a-z]+$"), "base36")
+                .when(value.rlike("^[0-9A-Za-z]+$"), "base62").otherwise("base64"))
+    alphabets = F.create_map(*(F.lit(x) for pair in ALPHABETS.items() for x in pair))
+    chars = tokens.withColumn("encoding", encoding).withColumn("alphabet", F.element_at(alphabets, F.col("encoding")))
+    chars = chars.withColumn("codes", F.transform(F.split("value", ""), lambda c: F.instr(F.col("alphabet"), c).cast("double")))
+    chars = chars.withColumn("n", F.size("codes").cast("double")).withColumn("a", F.length("alphabet").cast("double"))
+
+    def total(column: Column) -> Column:
+        return F.aggregate(column, F.lit(0.0), lambda x, y: x + y)
+
+    # pairs of equal characters, from the count of each character of the alphabet
+    counts = F.transform(F.split("alphabet", ""), lambda c: F.col("n") - F.length(F.replace("value", c, F.lit(""))))
+    chars = chars.withColumn("squares", total(F.transform(counts, lambda c: c * c)))
+    chars = chars.withColumn("chi2", F.col("a") / F.col("n") * F.col("squares") - F.col("n"))
+    n, a = F.col("n"), F.col("a")
+    text_chi2 = a * (1 + (n - 1) * F.greatest(F.lit(TEXT_REPEATS), 1.6 / a)) - n
+    spread = F.sqrt(2 * (a - 1) + 4 * n * a * TEXT_REPEATS ** 2)
+
+    high = F.transform("codes", lambda c: (c > F.col("a") / 2).cast("double"))
+    chars = chars.withColumn("high", high).withColumn("ones", total(F.col("high"))).withColumn("mean", total(F.col("codes")) / n)
+    following = F.slice("high", F.lit(2), F.size("high") - 1)
+    changes = total(F.zip_with(F.slice("high", F.lit(1), F.size("high") - 1), following, lambda x, y: F.abs(x - y)))
+    expected = 2 * F.col("ones") * (n - F.col("ones")) / n
+    runs = (changes - expected) / F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(0.25)))
+    centred = F.transform("codes", lambda c: c - F.col("mean"))
+    chars = chars.withColumn("centred", centred)
+    products = total(F.zip_with(F.slice("centred", F.lit(1), F.size("centred") - 1),
+                                F.slice("centred", F.lit(2), F.size("centred") - 1), lambda x, y: x * y))
+    power = F.greatest(total(F.transform("centred", lambda c: c * c)), F.lit(1e-9))
+    return (chars.withColumn("p_even", _upper_tail((text_chi2 - F.col("chi2")) / spread))
+            .withColumn("p_runs", 2 * _upper_tail(F.abs(runs)))
+            .withColumn("p_serial", 2 * _upper_tail(F.abs(products / power * F.sqrt(n))))
+            .select(*tokens.columns, "encoding", "p_even", "p_runs", "p_serial"))
+
+
+def discoveries(tested: DataFrame, share: float = 0.01, level: float = 0.001) -> DataFrame:
+    """The tokens that count as random, with at most ``share`` false ones expected per class."""
+    step = F.floor(-F.log10(F.greatest("p_even", F.lit(1e-30))) * STEPS_PER_TEN).cast("int")
+    classed = tested.withColumn("step", step).withColumn("size", F.floor(F.log2(F.length("value"))).cast("int"))
+    steps = classed.groupBy("encoding", "size", "step").agg(F.count("*").alias("n"))
+    # at most 1,501 steps per class
+    down = Window.partitionBy("encoding", "size")
+    ranked = (steps.withColumn("rank", F.sum("n").over(down.orderBy(F.desc("step"))))
+              .withColumn("all", F.sum("n").over(down)))
+    passed = F.pow(F.lit(10.0), -F.col("step") / STEPS_PER_TEN) <= share * F.col("rank") / F.col("all")
+    cuts = ranked.where(passed).groupBy("encoding", "size").agg(F.min("step").alias("cut"))
+    return (classed.join(cuts, ["encoding", "size"]).where(F.col("step") >= F.col("cut"))
+            .where((F.col("p_runs") >= level) & (F.col("p_serial") >= level)).select(tested.columns))
+
+
+def scan(docs: DataFrame) -> DataFrame:
+    """(doc_id, spans) for each row of ``docs``: all secrets as structs (start, end, kind, value).
+
+    Kinds are assign, access, hex and random; starts and ends count code points, the end
+    exclusive. Random spans that overlap one of the others are left out.
+    """
+    assign = F.filter(_matches(ASSIGN, "assign"), lambda x: F.length(F.regexp_extract(x["value"], ASSIGN, 2)) >= 8)
+    access = F.filter(_matches(ACCESS, "access"), lambda x: F.length(x["value"]) >= 16)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    base = F.concat(assign, access, _matches(HEX, "hex"))
+    found = texts.select("doc_id", F.monotonically_increasing_id().alias("row"), base.alias("base"),
+                         _matches(TOKEN, "random").alias("tokens"))
+    free = F.filter("tokens", lambda x: ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
+    found = store(found.select("doc_id", "row", "base", free.alias("tokens")), "spans")
+    tokens = found.select("row", F.explode("tokens").alias("token")).select("row", "token.*")
+    random = (discoveries(store(battery(tokens), "tested")).groupBy("row")
+              .agg(F.collect_list(F.struct("start", "end", "kind", "value")).alias("more")))
+    return found.join(random, "row", "left").select(
+        "doc_id", F.concat("base", F.coalesce("more", F.slice("base", 1, 0))).alias("spans"))
