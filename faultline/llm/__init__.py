@@ -2,7 +2,7 @@
 
 Each operator takes and returns DataFrames and covers every row of its input:
 
-* ``secrets``        credentials by pattern and by randomness tests
+* ``secret_scan``    credentials by pattern and by randomness tests
 * ``ranking``        document quality learnt from preference pairs
 * ``bpe``            byte-level BPE encoding and decoding
 * ``warc``           web archives with a shared compression dictionary

@@ -9,6 +9,7 @@ is pre-aggregated and split like any other key.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -45,32 +46,51 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
 
 
-def bucket_links(buckets: DataFrame, facts: DataFrame, plausible: Column,
-                 confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Confirmed links (a, b) that join all similar members of the same buckets.
+def bucket_links(buckets: DataFrame, content: Callable[[DataFrame], DataFrame], plausible: Column,
+                 similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that join all similar members of the same buckets.
 
-    ``buckets`` holds (bucket, id), ``facts`` one row per id that ``plausible`` may use, as
-    ``l.`` and ``r.``, to rule pairs out; ``confirm`` keeps the truly similar of the pairs (a, b).
+    ``buckets`` holds (bucket, id). ``content`` returns (id, item) for a table of ids, where item
+    is a struct. ``plausible`` cheaply rules out pairs by their items ``x`` and ``y``; ``similar``
+    keeps the truly similar of the pairs (a, b, x, y).
 
-    First every member is compared with the smallest id of its buckets. Then only members of
-    one bucket that are still in different groups are compared with each other. So a bucket of
-    many similar members costs a number of pairs in proportion to its size, and no link that
-    would join two groups is left out.
+    In every round one member of each bucket, the hub, is compared with all members that are not
+    yet in its group. So many similar members become one group at a cost in proportion to their
+    number. Once few pairs are left, or a round hardly lowers their number, all remaining pairs
+    of different groups are compared, so no link that would join two groups is left out.
     """
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = store(buckets.join(shared, "bucket").select("bucket", "id", "hub", "n"), "buckets")
-    spokes = members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = store(confirm(spokes), "links")
-    groups = connected_components(links, "a", "b")
-
-    placed = (members.where("n > 2").join(groups, F.col("id") == F.col("node"), "left")
-              .select("bucket", "id", "hub", F.coalesce("component", "id").alias("component")))
-    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo <> hi").select("bucket"))
-    rest = store(placed.where("id <> hub").join(mixed, "bucket").join(facts, "id"), "open-buckets")
-    across = (rest.alias("l").join(rest.alias("r"), (F.col("l.bucket") == F.col("r.bucket"))
-                                   & (F.col("l.id") > F.col("r.id"))
-                                   & (F.col("l.component") != F.col("r.component")) & plausible)
-              .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
-              .join(spokes, ["a", "b"], "left_anti"))
-    return links.unionByName(store(confirm(across), "more-links"))
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = store(buckets.join(shared, "bucket").select("bucket", "id"), "buckets")
+    items = store(content(members.select("id").distinct()), "items")
+
+    def similar_of(pairs: DataFrame) -> DataFrame:
+        both = (pairs.distinct().join(items.select(F.col("id").alias("a"), F.col("item").alias("x")), "a")
+                .join(items.select(F.col("id").alias("b"), F.col("item").alias("y")), "b"))
+        return store(similar(both.where(plausible)), "links")
+
+    links = store(members.select(F.col("id").alias("a"), F.col("id").alias("b")).where("false"), "links")
+    placed = members.withColumn("component", F.col("id"))
+    few, before = members.count(), None
+    for turn in itertools.count():
+        groups = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+        mixed = (groups.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+                 .where("n * n > within"))
+        left = mixed.agg(F.sum((F.col("n").cast("double") * F.col("n") - F.col("within")) / 2)).first()[0] or 0
+        if turn and (left <= few or left > 0.9 * before):
+            break
+        before = left
+        chance = F.col("id") if not turn else F.xxhash64("id", F.lit(turn))
+        hubs = (placed.join(mixed.select("bucket"), "bucket").groupBy("bucket")
+                .agg(F.min(F.struct(chance.alias("chance"), "id", "component")).alias("hub")))
+        spokes = placed.join(hubs, "bucket").where("component <> hub.component")
+        links = links.unionByName(similar_of(spokes.select(F.col("id").alias("a"), F.col("hub.id").alias("b"))))
+        found = connected_components(links, "a", "b")
+        placed = store(members.join(found, F.col("id") == F.col("node"), "left")
+                       .select("bucket", "id", F.coalesce("component", "id").alias("component")), "placed")
+
+    rest = placed.join(mixed.select("bucket"), "bucket")
+    rest = store(rest.join(items.select("id", F.col("item").dropFields("text").alias("item")), "id"), "open-buckets")
+    one = rest.select("bucket", F.col("id").alias("a"), F.col("component").alias("p"), F.col("item").alias("x"))
+    other = rest.select("bucket", F.col("id").alias("b"), F.col("component").alias("q"), F.col("item").alias("y"))
+    across = one.join(other, "bucket").where((F.col("a") > F.col("b")) & (F.col("p") != F.col("q")) & plausible)
+    return links.unionByName(similar_of(across.select("a", "b")))

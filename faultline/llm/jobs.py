@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from faultline.llm import bpe, mixing, near_dedup, quality_rules, ranking, secrets, topk, url_rules, warc
+from faultline.llm import bpe, mixing, near_dedup, quality_rules, ranking, secret_scan, topk, url_rules, warc
 from faultline.llm.line_dedup import drop_repeated_lines
 from faultline.session import scratch_path
 
@@ -32,7 +32,7 @@ def _listed(spans: Column) -> Column:
 
 def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of each document: counts per pattern, a digest of the pattern matches and all spans."""
-    found = secrets.scan(_table(spark, folder, "documents"))
+    found = secret_scan.scan(_table(spark, folder, "documents"))
     base = F.filter("spans", lambda x: x["kind"] != "random")
     kinds = F.transform("spans", lambda x: x["kind"])
     counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")

@@ -36,7 +36,7 @@ def _lines(docs: DataFrame, *columns: Column | str) -> DataFrame:
             .where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line")))
 
 
-def _places(units: str) -> Column:
+def _starts(units: str) -> Column:
     """Where the shingles of a line in UTF-16 start, counted in bytes from 1."""
     return F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(units) - (2 * SHINGLE - 1)), F.lit(2))
 
@@ -44,38 +44,38 @@ def _places(units: str) -> Column:
 def signatures(lines: DataFrame) -> DataFrame:
     """(id, m0, m1, ...) with the coordinates of each distinct line."""
     units = lines.select("id", F.encode("line", "UTF-16BE").alias("units"))
-    shingles = (units.select("id", "units", F.explode(_places("units")).alias("at"))
+    shingles = (units.select("id", "units", F.explode(_starts("units")).alias("at"))
                 .select("id", F.hash(F.substring("units", F.col("at"), F.lit(2 * SHINGLE))).alias("shingle"))
                 .where(F.col("shingle").bitwiseAND(SAMPLING - 1) == 0))
     return shingles.groupBy("id").agg(
         *(F.min(F.col("shingle").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(MASKS)))
 
 
-def _set(line: str) -> Column:
-    units = F.encode(line, "UTF-16BE")
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(units) - (2 * SHINGLE - 1)), F.lit(2)),
-        lambda at: F.xxhash64(F.substring(units, at, F.lit(2 * SHINGLE)))))
+def _set(units: str) -> Column:
+    return F.array_distinct(F.transform(_starts(units), lambda at: F.xxhash64(F.substring(units, at, F.lit(2 * SHINGLE)))))
 
 
 def near_lines(docs: DataFrame, threshold: int = 75) -> DataFrame:
     """(id, component) for the lines of ``docs`` that have a near-duplicate."""
-    coordinates = signatures(_lines(docs))
+    signed = store(signatures(_lines(docs)), "signatures")
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
-    buckets = coordinates.select("id", F.explode(bands).alias("bucket"))
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = store(pairs, "line-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = store(_lines(docs).select("id", "line").join(wanted, "id", "left_semi").groupBy("id")
-                      .agg(F.first("line").alias("line")).select("id", _set("line").alias("set")), "line-sets")
-        both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
-                .join(texts.select(F.col("id").alias("b"), F.col("set").alias("y")), "b")
-                .withColumn("same", F.size(F.array_intersect("x", "y"))))
-        return both.where(100 * F.col("same") >= threshold * (F.size("x") + F.size("y") - F.col("same"))).select("a", "b")
-
-    facts = coordinates.select("id")
-    links = bucket_links(buckets, facts, F.lit(True), confirm)
+    agreeing = sum((F.col(f"x.m{i}") == F.col(f"y.m{i}")).cast("int") for i in range(BANDS * ROWS))
+
+    def content(ids: DataFrame) -> DataFrame:
+        lines = _lines(docs).select("id", "line").join(ids, "id", "left_semi").dropDuplicates(["id"])
+        coordinates = [c for c in signed.columns if c != "id"]
+        return lines.join(signed, "id").select(
+            "id", F.struct(F.encode("line", "UTF-16BE").alias("text"), *coordinates).alias("item"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        sets = (pairs.select("a", "b", F.col("x.text").alias("x"), F.col("y.text").alias("y"))
+                .select("a", "b", _set("x").alias("x"), _set("y").alias("y"))
+                .select("a", "b", (F.size("x") + F.size("y")).alias("sizes"), F.size(F.array_intersect("x", "y")).alias("same")))
+        return store(sets, "compared").where(100 * F.col("same") >= threshold * (F.col("sizes") - F.col("same"))).select("a", "b")
+
+    # of 16 coordinates a pair at the threshold shares 12 on average, and fewer than 6 once in 3,000 pairs
+    buckets = signed.select("id", F.explode(bands).alias("bucket"))
+    links = bucket_links(buckets, content, agreeing >= 6, similar)
     return connected_components(links, "a", "b").select(F.col("node").alias("id"), "component")
 
 
@@ -85,14 +85,15 @@ def repeated_lines(docs: DataFrame, threshold: int = 75) -> DataFrame:
     ``unit`` is ``unit_of`` the row.
     """
     near = store(near_lines(docs, threshold), "near-lines")
-    seen = _lines(docs, "doc_id").groupBy("id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    places = store(_lines(docs, unit_of().alias("unit"), "doc_id").select("unit", "doc_id", "pos", "id"), "places")
+    seen = places.groupBy("id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     groups = (seen.join(near, "id", "left").where("n > 1 OR component IS NOT NULL")
               .select("id", "first", F.coalesce("component", "id").alias("component")))
     groups = store(groups, "line-groups")
     keepers = groups.groupBy("component").agg(F.min("first").alias("keeper"))
     groups = groups.join(keepers, "component").select("id", "component", "keeper")
-    found = (_lines(docs, unit_of().alias("unit"), "doc_id").select("unit", "doc_id", "pos", "id").join(groups, "id")
-             .select("unit", F.struct("component", "pos", F.col("doc_id").eqNullSafe(F.col("keeper")).alias("own")).alias("line")))
+    found = places.join(groups, "id").select(
+        "unit", F.struct("component", "pos", F.col("doc_id").eqNullSafe(F.col("keeper")).alias("own")).alias("line"))
     lines = found.groupBy("unit").agg(F.sort_array(F.collect_set("line")).alias("lines"))
     later = F.filter("lines", lambda x, i: ~x["own"] | ((i > 0) & (F.get("lines", i - 1)["component"] == x["component"])))
     return lines.select("unit", F.transform(later, lambda x: x["pos"]).alias("drops")).where(F.size("drops") > 0)

@@ -8,10 +8,10 @@ coordinates of a shingle lie side by side in memory. Bands of six coordinates se
 candidates: a pair at the threshold 0.75 misses all 70 bands about once in a million.
 
 Documents with equal sets form one class and only its first document is compared. Within a
-band's bucket every member is first checked against the bucket's first member; after
-grouping, only members of different groups are still compared, so a large group of near
-copies costs a number of comparisons in proportion to its size. Every link is confirmed by
-the exact Jaccard similarity of the full sets.
+band's bucket members are checked against one of them at a time; after grouping, only members
+of different groups are still compared, so a large group of near copies costs a number of
+comparisons in proportion to its size. Every link is confirmed by the exact Jaccard
+similarity of the full sets.
 
 Texts that are null or without words have no set and link with nothing. Rows without an id
 are returned with a null component and are kept. Rows that repeat an id count as one
@@ -95,26 +95,17 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "class_hash", "bands", "sketch"])
 
 
-def _verify(threshold: int):
+def _similar(threshold: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            sets = zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b")), strict=True)
-            for a, b in sets:
+            for a, b in zip(shingle_sets(batch.column("x")), shingle_sets(batch.column("y")), strict=True):
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(both > 0 and 100 * both >= threshold * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return run
 
-
-def confirmed(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    pairs = store(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = store(docs.join(wanted, "doc_id", "left_semi"), "pair-texts")
-    both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(threshold), "a long, b long")
+    return lambda pairs: (pairs.select("a", "b", F.col("x.text").alias("x"), F.col("y.text").alias("y"))
+                          .mapInArrow(run, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
@@ -136,13 +127,18 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
              .select(F.col("doc_id").alias("a"), "b").where("a <> b"))
 
     buckets = heads.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
-    differing = sum((F.bit_count(F.col("l.sketch")[i].bitwiseXOR(F.col("r.sketch")[i])) for i in range(SKETCH_WORDS)),
+    # at 0.75 a pair differs in 32 of 256 bits on average; 60 lies five standard deviations above
+    differing = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS)),
                     F.lit(0))
-    # at 0.75 a pair differs in 32 of 256 bits on average; 70 lies seven standard deviations above
-    plausible = (differing <= 70) & (100 * F.least("l.n_shingles", "r.n_shingles")
-                                     >= threshold * F.greatest("l.n_shingles", "r.n_shingles"))
-    links = bucket_links(buckets, heads.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), plausible,
-                         lambda pairs: confirmed(pairs, docs, threshold))
+    plausible = (differing <= 60) & (100 * F.least("x.n_shingles", "y.n_shingles")
+                                     >= threshold * F.greatest("x.n_shingles", "y.n_shingles"))
+
+    def content(ids: DataFrame) -> DataFrame:
+        facts = heads.select(F.col("doc_id").alias("id"), "n_shingles", "sketch").join(ids, "id", "left_semi")
+        return (docs.withColumnRenamed("doc_id", "id").join(facts, "id")
+                .select("id", F.struct("n_shingles", "sketch", "text").alias("item")))
+
+    links = bucket_links(buckets, content, plausible, _similar(threshold))
     final = connected_components(links.unionByName(alike), "a", "b")
 
     return (described.select("doc_id", "n_shingles").join(final, F.col("doc_id") == F.col("node"), "left")
