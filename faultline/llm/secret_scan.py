@@ -32,8 +32,8 @@ TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ALPHABETS = {"hex": DIGITS + "abcdef", "base36": DIGITS + LOWER, "base62": DIGITS + LOWER + UPPER,
              "base64": UPPER + LOWER + DIGITS + "+/-_="}
-#: The chance that two characters of ordinary text are equal.
-TEXT_REPEATS = 0.06
+#: The chances that two and that three characters of ordinary text are equal.
+TEXT_REPEATS, TEXT_TRIPLES = 0.06, 0.0048
 STEPS_PER_TEN = 50
 
 
@@ -85,7 +85,7 @@ def battery(tokens: DataFrame) -> DataFrame:
     chars = chars.withColumn("chi2", F.col("a") / F.col("n") * F.col("squares") - F.col("n"))
     n, a = F.col("n"), F.col("a")
     text_chi2 = a * (1 + (n - 1) * F.greatest(F.lit(TEXT_REPEATS), 1.6 / a)) - n
-    spread = F.sqrt(2 * (a - 1) + 4 * n * a * TEXT_REPEATS ** 2)
+    spread = a * F.sqrt(4 * n * (TEXT_TRIPLES - TEXT_REPEATS ** 2) + 2 * TEXT_REPEATS)
 
     high = F.transform("codes", lambda c: (c > F.col("a") / 2).cast("double"))
     chars = chars.withColumn("high", high).withColumn("ones", total(F.col("high"))).withColumn("mean", total(F.col("codes")) / n)
@@ -104,7 +104,7 @@ def battery(tokens: DataFrame) -> DataFrame:
             .select(*tokens.columns, "encoding", "p_even", "p_runs", "p_serial"))
 
 
-def discoveries(tested: DataFrame, share: float = 0.01, level: float = 0.001) -> DataFrame:
+def discoveries(tested: DataFrame, share: float = 0.05, level: float = 0.001) -> DataFrame:
     """The tokens that count as random, with at most ``share`` false ones expected per class."""
     step = F.floor(-F.log10(F.greatest("p_even", F.lit(1e-30))) * STEPS_PER_TEN).cast("int")
     classed = tested.withColumn("step", step).withColumn("size", F.floor(F.log2(F.length("value"))).cast("int"))
