@@ -65,10 +65,10 @@ def near_lines(docs: DataFrame, threshold: int = 75) -> DataFrame:
         lines = _lines(docs).select("id", "line").join(ids, "id", "left_semi").dropDuplicates(["id"])
         coordinates = [c for c in signed.columns if c != "id"]
         return lines.join(signed, "id").select(
-            "id", F.struct(F.encode("line", "UTF-16BE").alias("text"), *coordinates).alias("item"))
+            "id", F.struct(F.col("line").alias("text"), *coordinates).alias("item"))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        sets = (pairs.select("a", "b", F.col("x.text").alias("x"), F.col("y.text").alias("y"))
+        sets = (pairs.select("a", "b", *(F.encode(f"{side}.text", "UTF-16BE").alias(side) for side in "xy"))
                 .select("a", "b", _set("x").alias("x"), _set("y").alias("y"))
                 .select("a", "b", (F.size("x") + F.size("y")).alias("sizes"), F.size(F.array_intersect("x", "y")).alias("same")))
         return store(sets, "compared").where(100 * F.col("same") >= threshold * (F.col("sizes") - F.col("same"))).select("a", "b")
