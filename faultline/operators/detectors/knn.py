@@ -43,12 +43,19 @@ def _local_topk(features: Sequence[str], by: Sequence[str], q_key: str, r_key: s
         n_r = len(rk)
         want = min(k, n_r)
         m = min(n_r, want + 8)
-        rn2 = np.einsum("ij,ij->i", R, R)
+        # distances don't change when both sides move; near the origin the quick formula is most precise
+        centre = R.mean(axis=0)
+        R0 = R - centre
+        rn2 = np.einsum("ij,ij->i", R0, R0)
         chunk = max(1, 4_000_000 // max(n_r, 1))
         out_q, out_r, out_d = [], [], []
         for s in range(0, len(Q), chunk):
             Qc, qkc = Q[s:s + chunk], qk[s:s + chunk]
-            approx = np.einsum("ij,ij->i", Qc, Qc)[:, None] + rn2[None, :] - 2.0 * (Qc @ R.T)
+            Q0 = Qc - centre
+            qn2 = np.einsum("ij,ij->i", Q0, Q0)
+            approx = qn2[:, None] + rn2[None, :] - 2.0 * (Q0 @ R0.T)
+            # bound on the rounding error of two quick distances, from the norms of their rows
+            slack = 8.0 * (len(feats) + 4) * np.finfo(float).eps * (qn2 + rn2.max() + centre @ centre)
             if exclude_self:
                 approx[qkc[:, None] == rk[None, :]] = np.inf
             if m < n_r:
@@ -63,11 +70,11 @@ def _local_topk(features: Sequence[str], by: Sequence[str], q_key: str, r_key: s
             cand = np.take_along_axis(cand, order, axis=1)
             exact = np.take_along_axis(exact, order, axis=1)
             if m < n_r:
-                # rows where more near-ties exist than candidates kept: redo exactly
+                # a row left out may be as near as the last one kept: redo these queries exactly
                 a_sorted = np.sort(np.take_along_axis(approx, cand, axis=1), axis=1)
                 kth = a_sorted[:, want - 1]
                 edge = np.partition(approx, m - 1, axis=1)[:, m - 1] if m < n_r else np.full(len(Qc), np.inf)
-                risky = np.where(edge <= kth + 1e-9 * (1.0 + np.abs(kth)))[0]
+                risky = np.where(edge <= kth + slack)[0]
                 for i in risky:
                     d = np.sqrt(((Qc[i][None, :] - R) ** 2).sum(axis=1))
                     if exclude_self:

@@ -91,8 +91,7 @@ def stratified_split(df: DataFrame, key_col: str, strat_col: str, test_size: flo
     quotas = stratified_quotas(df, strat_col, test_size)
     h = seeded_unit_hash(seed, key_col)
     ranked = dense_position(df.withColumn("_h", h), [strat_col], ["_h", key_col], F.col("_h"), out_col="_rank")
-    # one row per class value: broadcast is bounded by the label cardinality
-    joined = ranked.join(F.broadcast(quotas), on=ranked[strat_col].eqNullSafe(quotas[strat_col]), how="inner")
+    joined = ranked.join(quotas, on=ranked[strat_col].eqNullSafe(quotas[strat_col]), how="inner")
     return (joined.withColumn(out_col, F.when(F.col("_rank") < F.col("quota"), "test").otherwise("train"))
             .drop(quotas[strat_col]).drop("_h", "_rank", "quota", "n_class"))
 
@@ -126,10 +125,12 @@ def scaler_long(stats: DataFrame, features: Sequence[str], by: Sequence[str] = (
 
 
 def scaler_transform(df: DataFrame, stats: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """(x - mean) / scale per feature with the group's statistics; null stays null."""
+    """(x - mean) / scale per feature with the group's statistics; null stays null, and a group
+    without statistics gets nulls."""
     by = list(by)
     keep = [c for c in df.columns if c not in features]
-    j = join_on(df, stats.select(*by, *[F.col(f"{f}__{s}") for f in features for s in ("mean", "scale")]), by)
+    j = join_on(df, stats.select(*by, *[F.col(f"{f}__{s}") for f in features for s in ("mean", "scale")]), by,
+                how="left")
     return j.select(*keep, *[((F.col(f) - F.col(f"{f}__mean")) / F.col(f"{f}__scale")).alias(f) for f in features])
 
 

@@ -3,15 +3,16 @@
 ``percentile`` keeps every distinct value of a group in one aggregation buffer, which
 fails for a hot group. Here an approximate sketch (mergeable, bounded memory) first
 brackets each requested order statistic; exact counts check the bracket, and only
-the rows inside it are sorted. If a bracket ever misses, that group and percentile
-fall back to sorting the whole group, so the answer is always exact.
+the distinct values inside it are sorted, each with its number of rows, so ties cost
+nothing. If a bracket ever misses, that group and percentile fall back to sorting all
+distinct values of the group, so the answer is always exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.operators._util import join_on
@@ -52,13 +53,19 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value_col: str, qs: Sequ
             F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0)).cast("long").alias("_off")))
     plan = counted.select(*by, "_n", F.inline(F.array(*plans)))
     inside = (join_on(vals, plan, by)
-              .where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b"))))
+              .where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
+              .groupBy(*by, "_qi", "q", "_n", "_pos", "_lo", "_hi", "_off", "_v").agg(F.count(F.lit(1)).alias("_c")))
     order = Window.partitionBy(*by, "_qi").orderBy("_v")
-    picked = (inside.withColumn("_r", F.col("_off") + F.row_number().over(order) - 1)
-              .where((F.col("_r") == F.col("_lo")) | (F.col("_r") == F.col("_hi"))))
+    # a value holds the ranks from _end - _c up to _end, the end excluded
+    ranked = inside.withColumn("_end", F.col("_off") + F.sum("_c").over(order))
+
+    def holds(rank: str) -> Column:
+        return (F.col(rank) < F.col("_end")) & (F.col(rank) >= F.col("_end") - F.col("_c"))
+
+    picked = ranked.where(holds("_lo") | holds("_hi"))
     out = (picked.groupBy(*by, "_qi", "q", "_n", "_pos", "_lo")
-           .agg(F.max(F.when(F.col("_r") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-                F.max(F.when(F.col("_r") == F.col("_hi"), F.col("_v"))).alias("_vhi")))
+           .agg(F.max(F.when(holds("_lo"), F.col("_v"))).alias("_vlo"),
+                F.max(F.when(holds("_hi"), F.col("_v"))).alias("_vhi")))
     value = F.when(F.col("_pos") == F.col("_lo"), F.col("_vlo")).otherwise(
         F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
     return out.select(*by, "q", F.col("_n").alias("n"), value.alias("value"))

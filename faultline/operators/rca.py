@@ -189,13 +189,17 @@ def overlap_pairs(left: DataFrame, right: DataFrame, by: Sequence[str], l_bounds
 
     Both sides are cut into position buckets, so the join has an equi key besides the
     group and a hot group does not become one nested loop. Each pair is kept once: in
-    the bucket where the overlap starts.
+    the bucket where the overlap starts. Left intervals are first cut to the range that the
+    right side covers, so their length costs nothing.
     """
     by = list(by)
     ls, le = l_bounds
     rs, re_ = r_bounds
     w = F.lit(int(bucket_width))
-    lb = left.withColumn("_b", F.explode(F.sequence(F.floor(F.col(ls) / w), F.floor(F.col(le) / w))))
+    covered = right.groupBy(*by).agg(F.min(rs).alias("_lo"), F.max(re_).alias("_hi"))
+    near = join_on(left, covered, by).where((F.col(ls) <= F.col("_hi")) & (F.col(le) >= F.col("_lo")))
+    lb = near.withColumn("_b", F.explode(F.sequence(F.floor(F.greatest(F.col(ls), F.col("_lo")) / w),
+                                                    F.floor(F.least(F.col(le), F.col("_hi")) / w)))).drop("_lo", "_hi")
     rb = right.withColumn("_b", F.explode(F.sequence(F.floor(F.col(rs) / w), F.floor(F.col(re_) / w))))
     j = lb.join(rb, on=[*by, "_b"])
     first = F.floor(F.greatest(F.col(ls), F.col(rs)) / w)

@@ -96,8 +96,10 @@ def holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- thresholds
 
 def clip_scores(spark: SparkSession, data_dir: str, bound: float = 2.0) -> DataFrame:
+    """Scores cut to [-bound, bound]; null stays null."""
     s = card_scores(spark, data_dir)
-    return s.select(KEY, "score", F.greatest(F.least(F.col("score"), F.lit(bound)), F.lit(-bound)).alias("clipped"))
+    clipped = F.greatest(F.least(F.col("score"), F.lit(bound)), F.lit(-bound))
+    return s.select(KEY, "score", F.when(F.col("score").isNotNull(), clipped).alias("clipped"))
 
 
 def threshold_percentile_job(spark: SparkSession, data_dir: str) -> DataFrame:

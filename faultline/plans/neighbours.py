@@ -127,8 +127,8 @@ RULES = ["default", "percentile_95", "percentile_97", "stddev_3"]
 
 def lof_benchmark_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One leaderboard row per machine and threshold rule for the LOF scores, written as
-    the leaderboard. Each rule's cut-offs are computed on their own; a rule that fails is
-    reported and left out while the others go on."""
+    the leaderboard. Each rule's cut-offs are computed on their own; a rule that fails gets rows
+    without figures while the others go on."""
     s = lof_test_scores(spark, data_dir)
     rule_tables = [("default", lambda: s.select(*BY).distinct().withColumn("threshold_value",
                                                                             F.lit(None).cast("double"))),
@@ -145,19 +145,22 @@ def lof_benchmark_grid(spark: SparkSession, data_dir: str, out_dir: str | None =
             failed[rule] = f"{type(exc).__name__}: {exc}"
     if failed:
         report("lof_benchmark_grid", **{f"failed_{k}": v for k, v in failed.items()})
-    th = parts[0]
-    for p in parts[1:]:
+    th = s.sparkSession.createDataFrame([], "machine_id string, position int, rule string, threshold_value double")
+    for p in parts:
         th = th.unionByName(p)
     long = s.select("machine_id", "anomaly_score", "label").join(th, on=BY)
     cut = F.coalesce(F.col("threshold_value"), F.lit(DEFAULT_CUTOFF))
     long = long.withColumn("prediction", (F.col("anomaly_score") > cut).cast("int"))
-    labelled = long.where(F.col("label").isNotNull())
     by = ["machine_id", "position", "rule", "threshold_value"]
-    det = metrics.detection_metrics(labelled, by=by)
+    det = metrics.detection_metrics(long, by=by)  # rows without a label count nowhere
     rank = metrics.ranking_metrics(s.where(F.col("label").isNotNull()), "anomaly_score", "label", BY)
     board = (det.join(rank, on=BY, how="left")
              .select("machine_id", F.col("position").cast("int"), F.concat(F.lit("lof__"), F.col("rule")).alias("run_id"),
                      "threshold_value", "precision", "recall", "f1", "roc_auc", "pr_auc"))
+    for pos, (rule, _) in enumerate(rule_tables):
+        if rule in failed:
+            board = board.unionByName(s.select(*BY).distinct().select(
+                *BY, F.lit(pos).alias("position"), F.lit(f"lof__{rule}").alias("run_id")), allowMissingColumns=True)
     out = out_dir or scratch_path(spark, "lof_benchmark_grid")
     board.write.mode("overwrite").parquet(f"{out}/leaderboard")
     return spark.read.parquet(f"{out}/leaderboard")
@@ -196,12 +199,12 @@ def neighbor_sweep(spark: SparkSession, data_dir: str, ks=(10, 20, 50), contamin
     cutoff = percentile_by(model, by_k, "lof", 1.0 - contamination, "cutoff")
     keyed = (scores.join(cutoff, on=by_k, how="left").withColumn("prediction", flag("anomaly_score", "cutoff"))
              .join(test.select("machine_id", "seq", "ts"), on=["machine_id", "seq"])
-             .join(tel.labels(spark, data_dir), on=["machine_id", "ts"], how="left")
-             .where(F.col("label").isNotNull()))
+             .join(tel.labels(spark, data_dir), on=["machine_id", "ts"], how="left"))
     keyed = materialize(keyed)
+    labelled = F.col("label").isNotNull()
     det = metrics.detection_metrics(keyed, by=by_k)
-    rate = metrics.anomaly_rate(keyed, by=by_k).select(*by_k, "n_flagged")
-    rank = metrics.ranking_metrics(keyed, "anomaly_score", "label", by_k)
+    rate = keyed.groupBy(*by_k).agg(F.count_if(labelled & (F.col("prediction") == 1)).alias("n_flagged"))
+    rank = metrics.ranking_metrics(keyed.where(labelled), "anomaly_score", "label", by_k)
     return (det.join(rank, on=by_k, how="left").join(rate, on=by_k, how="left")
             .select("machine_id", F.col("k_param").cast("int").alias("k"), "precision", "recall", "f1", "roc_auc",
                     "n_flagged"))

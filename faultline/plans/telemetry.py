@@ -51,6 +51,14 @@ def train_of(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("split") == "train")
 
 
+def train_values(readings: DataFrame) -> DataFrame:
+    """All readings, with null channels outside the training split. Statistics over them
+    describe the training values and still cover machines that have none."""
+    is_train = F.col("split") == "train"
+    return readings.select(*[c for c in readings.columns if c not in CHANNELS],
+                           *[F.when(is_train, F.col(c)).alias(c) for c in CHANNELS])
+
+
 def test_of(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("split") == "test")
 
@@ -139,14 +147,14 @@ def corrections_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine and channel: n, mean and population std (1 when 0 or no values) of clean train values."""
-    stats = scaler_fit(train_of(clean(spark, data_dir, with_seq=False)), CHANNELS, BY)
+    stats = scaler_fit(train_values(clean(spark, data_dir, with_seq=False)), CHANNELS, BY)
     return scaler_long(stats, CHANNELS, BY).select("machine_id", "feature", "mean", "scale", "n")
 
 
 def scaler_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean reading standardised with its machine's training statistics."""
     readings = clean(spark, data_dir)
-    stats = scaler_fit(train_of(readings), CHANNELS, BY)
+    stats = scaler_fit(train_values(readings), CHANNELS, BY)
     return scaler_transform(readings.select("machine_id", "split", "seq", *CHANNELS), stats, CHANNELS, BY)
 
 
@@ -208,7 +216,7 @@ def inference_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine and channel: training mean and floored sample std."""
-    prof = rca.reference_profile(train_of(clean(spark, data_dir, with_seq=False)), CHANNELS, BY)
+    prof = rca.reference_profile(train_values(clean(spark, data_dir, with_seq=False)), CHANNELS, BY)
     return rca.profile_long(prof, CHANNELS, BY)
 
 
@@ -288,7 +296,7 @@ def dominant_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine and channel over clean train values: count, mean, sample std, min, quartiles, max."""
-    train = train_of(clean(spark, data_dir, with_seq=False)).select("machine_id", *CHANNELS)
+    train = train_values(clean(spark, data_dir, with_seq=False)).select("machine_id", *CHANNELS)
     return profiling.describe_features(train, CHANNELS, BY)
 
 

@@ -69,9 +69,9 @@ class GridResult:
     profile: DataFrame | None
 
 
-def run_id_of(detector: str, rule: str, n_rules: int) -> str:
-    """``detector`` alone when the grid has one threshold rule, else ``detector__rule``."""
-    return detector if n_rules == 1 else f"{detector}__{rule}"
+def run_id_of(detector: str, rule: str) -> str:
+    """``detector`` alone for its default threshold, else ``detector__rule``."""
+    return detector if rule == "default" else f"{detector}__{rule}"
 
 
 # ---------------------------------------------------------------- preparation
@@ -149,8 +149,8 @@ def benchmark_grid(ds: Dataset, detectors: Sequence[Detector], rules: Sequence[s
         for p in scored_parts[1:]:
             preds = preds.unionByName(p)
         preds = preds.join(F.broadcast(rule_pos), on="rule")
-        run_id = (F.col("detector_name") if len(rules) == 1
-                  else F.concat(F.col("detector_name"), F.lit("__"), F.col("rule")))
+        run_id = (F.when(F.col("rule") == "default", F.col("detector_name"))
+                  .otherwise(F.concat(F.col("detector_name"), F.lit("__"), F.col("rule"))))
         preds = preds.withColumn("run_id", run_id)
         if ds.label_col:
             preds = preds.join(ds.test.select(*by, key, F.col(ds.label_col).cast("int").alias("label")),
@@ -160,10 +160,13 @@ def benchmark_grid(ds: Dataset, detectors: Sequence[Detector], rules: Sequence[s
         preds = materialize(preds)
     else:
         preds = None
-    return _evaluate(ds, preds, failures, rules, groups, scaler, models, use_test_only, top_k, rca_enabled)
+    errors = {name: error for _, name, error in failures}
+    planned = [(pos * len(rules) + i, run_id_of(name, r), name, r, errors.get(name, "no rows to fit or score"))
+               for pos, name in enumerate(names) for i, r in enumerate(rules)]
+    return _evaluate(ds, preds, planned, rules, groups, scaler, models, use_test_only, top_k, rca_enabled)
 
 
-def _evaluate(ds: Dataset, preds: DataFrame | None, failures: list, rules: list[str], groups: DataFrame,
+def _evaluate(ds: Dataset, preds: DataFrame | None, planned: list, rules: list[str], groups: DataFrame,
               scaler: DataFrame, models: dict, use_test_only: bool, top_k: int, rca_enabled: bool) -> GridResult:
     by, key = ds.by, ds.key
     spark = groups.sparkSession
@@ -219,6 +222,8 @@ def _evaluate(ds: Dataset, preds: DataFrame | None, failures: list, rules: list[
                     inc = ds.incidents.join(runs.select(*run_keys), on=by)
                     matches = materialize(rca.match_incidents(inc, seg_causes, run_keys))
                     hit = rca.rca_hit_rate(matches, run_keys).select(*run_keys, F.col("hit_rate").alias("rca_hit_at_k"))
+                    # a run that flags nothing explains nothing: its rate is unknown, not 0
+                    hit = hit.join(contrib.select(*run_keys).distinct(), on=run_keys, how="left_semi")
         ev = ev.join(hit, on=run_keys, how="left") if hit is not None else \
             ev.withColumn("rca_hit_at_k", F.lit(None).cast("double"))
         n_rules = len(rules)
@@ -226,17 +231,15 @@ def _evaluate(ds: Dataset, preds: DataFrame | None, failures: list, rules: list[
                           "run_id", F.lit("success").alias("status"), "detector_name",
                           F.col("rule").alias("threshold_strategy"), *BOARD_METRICS,
                           F.lit(int(top_k)).alias("top_k"), F.lit(None).cast("string").alias("error"))
-    if failures:
-        fail_rows = [(pos * len(rules) + i, run_id_of(name, r, len(rules)), name, r, err)
-                     for pos, name, err in failures for i, r in enumerate(rules)]
-        f = spark.createDataFrame(fail_rows, "position int, run_id string, detector_name string, "
-                                             "threshold_strategy string, error string")
-        failed = groups.crossJoin(F.broadcast(f)).select(
-            *by, "position", "run_id", F.lit("failed").alias("status"), "detector_name", "threshold_strategy",
-            *[F.lit(None).cast("double").alias(m) for m in BOARD_METRICS], F.lit(int(top_k)).alias("top_k"),
-            "error")
-        board = board.unionByName(failed)
+    # every planned run without a result is a failed one, also where only some groups lack it
     board = materialize(board.select(*board_cols))
+    plan = spark.createDataFrame(planned, "position int, run_id string, detector_name string, "
+                                          "threshold_strategy string, error string")
+    failed = (groups.crossJoin(F.broadcast(plan)).join(board.select(*by, "position"), on=[*by, "position"], how="left_anti")
+              .select(*by, "position", "run_id", F.lit("failed").alias("status"), "detector_name", "threshold_strategy",
+                      *[F.lit(None).cast("double").alias(m) for m in BOARD_METRICS], F.lit(int(top_k)).alias("top_k"),
+                      "error"))
+    board = materialize(board.unionByName(failed))
     if preds is None:
         preds = spark.createDataFrame([], T.StructType([*groups.schema.fields,
                                                         T.StructField("run_id", T.StringType())]))

@@ -4,6 +4,7 @@ lineage cuts."""
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 
 from pyspark import StorageLevel
@@ -53,7 +54,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             conf = None
     if not conf:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running on a cluster")
         conf = tempfile.mkdtemp(prefix="faultline-ckpt-")
     sc.setCheckpointDir(conf)
