@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -134,11 +133,6 @@ def scaler_transform(df: DataFrame, stats: DataFrame, features: Sequence[str], b
     return j.select(*keep, *[((F.col(f) - F.col(f"{f}__mean")) / F.col(f"{f}__scale")).alias(f) for f in features])
 
 
-def self_scaled(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Scale by the data's own statistics (the data-only mode without a training set)."""
-    return scaler_transform(df, scaler_fit(df, features, by), features, by)
-
-
 def rows_without_nulls(df: DataFrame, features: Sequence[str]) -> DataFrame:
     cond = F.lit(True)
     for f in features:
@@ -151,7 +145,3 @@ def rows_with_nulls(df: DataFrame, features: Sequence[str]) -> DataFrame:
     for f in features:
         cond = cond | F.col(f).isNull() | F.isnan(f)
     return df.where(cond)
-
-
-def ceil_int(x: float) -> int:
-    return int(math.ceil(x))

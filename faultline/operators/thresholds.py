@@ -51,23 +51,6 @@ def threshold_value(df: DataFrame, score_col: str, value: float | None) -> DataF
     return df.withColumn("threshold", F.lit(float(value))).withColumn("prediction", flag(score_col))
 
 
-def apply_threshold(df: DataFrame, score_col: str, strategy: str, by: Sequence[str] = (),
-                    value: float | None = None, default_threshold: float | None = None) -> DataFrame:
-    """Dispatch by strategy name: 'default' (the detector's own cut-off, given as
-    ``default_threshold``), 'percentile_<p>', 'stddev_<k>' or 'value'."""
-    if strategy == "default":
-        if default_threshold is None:
-            raise ValueError("the detector has no default cut-off")
-        return threshold_value(df, score_col, default_threshold)
-    if strategy.startswith("percentile_"):
-        return threshold_percentile(df, score_col, float(strategy.split("_", 1)[1]), by)
-    if strategy.startswith("stddev_"):
-        return threshold_stddev(df, score_col, float(strategy.split("_", 1)[1]), by)
-    if strategy == "value":
-        return threshold_value(df, score_col, value)
-    raise ValueError(f"unknown threshold strategy {strategy!r}")
-
-
 def threshold_sweep(df: DataFrame, score_col: str, label_col: str, percentiles: Sequence[float],
                     by: Sequence[str] = ()) -> DataFrame:
     """Per percentile: threshold, n_flagged and class-1 precision, recall and F1.

@@ -22,7 +22,7 @@ from faultline.operators.detectors.lof import (
 )
 from faultline.operators.prepare import rows_without_nulls, scaler_fit, scaler_transform
 from faultline.operators.quantiles import percentile_by
-from faultline.operators.thresholds import flag, stddev_threshold_table
+from faultline.operators.thresholds import flag, orient_scores, stddev_threshold_table
 from faultline.plans import telemetry as tel
 from faultline.session import materialize, report, scratch_path
 from faultline.sources.cards import FEATURES as CARD_FEATURES
@@ -71,7 +71,7 @@ def orient_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """LOF's native score (negated factor, higher is more normal) turned so higher is worse."""
     model = lof_fit_job(spark, data_dir)
     raw = model.select("machine_id", "seq", (-F.col("lof")).alias("raw_score"))
-    return raw.withColumn("anomaly_score", -F.col("raw_score"))
+    return orient_scores(raw, "raw_score", higher_is_anomalous=False)
 
 
 def _contamination_flags(train: DataFrame, test: DataFrame, k: int, contamination: float) -> DataFrame:

@@ -271,12 +271,23 @@ def first_success(board: DataFrame, by: Sequence[str]) -> DataFrame:
             .select(*list(by), "_b.run_id", "_b.position", "_b.detector_name", "_b.threshold_strategy"))
 
 
+def summarise(board: DataFrame, by: Sequence[str], mode: str, chosen: DataFrame) -> DataFrame:
+    """Per group: mode, run counts and the chosen run, null where no run succeeded."""
+    by = list(by)
+    counts = board.groupBy(*by).agg(F.count(F.lit(1)).alias("n_runs"),
+                                    F.count_if(F.col("status") == "success").alias("n_success"),
+                                    F.count_if(F.col("status") == "failed").alias("n_failed"))
+    return (counts.join(chosen.select(*by, F.col("run_id").alias("chosen_run_id")), on=by, how="left")
+            .select(*by, F.lit(mode).alias("mode"), "n_runs", "n_success", "n_failed", "chosen_run_id"))
+
+
 # ---------------------------------------------------------------- storage
 
 def write_grid(result: GridResult, ds: Dataset, root: str, workflow: str, mode: str,
                chosen: DataFrame | None = None) -> None:
     """Write the leaderboard, every run's outputs (partitioned by run), the models, the
-    scaler and profile, and promote each group's chosen model to ``best_model``.
+    scaler and profile, and promote each group's chosen model to ``best_model``. With
+    ``chosen`` runs a workflow summary is written too.
 
     Writes overwrite, so a rerun replaces earlier outputs instead of leaving stale ones."""
     base = f"{root.rstrip('/')}/{workflow}"
@@ -294,6 +305,8 @@ def write_grid(result: GridResult, ds: Dataset, root: str, workflow: str, mode:
         F.struct(*BOARD_METRICS).alias("metrics"), "status", "error",
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss").alias("generated_at"))
     summary.write.mode("overwrite").partitionBy("run_id").json(f"{runs}/run_summary")
+    if chosen is not None:
+        summarise(result.leaderboard, ds.by, mode, chosen).write.mode("overwrite").json(f"{base}/workflow_summary")
     if mode == "train":
         for name, model in result.models.items():
             model.save(f"{base}/models/{name}")
@@ -337,26 +350,35 @@ def load_best(spark, path: str) -> tuple[dict, DataFrame, dict[str, FittedDetect
 
 def score_saved(spark, path: str, new_rows: DataFrame, label_col: str | None = "label",
                 order_col: str | None = None, incidents: DataFrame | None = None,
-                top_k: int = 5) -> GridResult:
-    """Score new rows with a promoted model without refitting: saved scaler, each group's
-    winning detector and its own default rule, then metrics and root causes against the
-    saved profile (or the predicted-normal baseline when none was saved)."""
+                top_k: int = 5, rule: str | None = None) -> GridResult:
+    """Score new rows with a promoted model without refitting: saved scaler and each group's
+    winning detector, then metrics and root causes against the saved profile (or the
+    predicted-normal baseline when none was saved).
+
+    ``rule`` is the threshold rule for all groups; without it each group keeps the rule of
+    its winning run. Thresholds come from the new scores."""
     meta, sel, models, scaler, profile = load_best(spark, path)
     by, key, feats = meta["by"], meta["key"], meta["features"]
     ok = rows_without_nulls(new_rows, feats)
     scaled = materialize(scaler_transform(ok.select(*by, key, *feats), scaler, feats, by))
     parts = []
     for name, model in models.items():
-        mine = scaled.join(sel.where(F.col("detector_name") == name).select(*by), on=by, how="left_semi")
-        s = materialize(model.score(mine))
-        th = model.default_threshold(s)
+        won = sel.where(F.col("detector_name") == name)
+        won = won.select(*by, (F.lit(rule) if rule else F.col("threshold_strategy")).alias("rule"))
+        s = materialize(model.score(scaled.join(won, on=by, how="left_semi")))
+        rules = [rule] if rule else sorted(r["rule"] for r in won.select("rule").distinct().collect())
+        if not rules:
+            continue
+        th = rule_thresholds(model, s, by, rules).join(won, on=[*by, "rule"], how="left_semi")
         parts.append(s.join(th, on=by).select(
-            *by, key, F.lit(name).alias("detector_name"), "anomaly_score", "threshold",
+            *by, key, F.lit(name).alias("detector_name"), "rule", "anomaly_score", "threshold",
             F.coalesce(F.col("anomaly_score") > F.col("threshold"), F.lit(False)).cast("int").alias("prediction")))
+    if not parts:
+        raise ValueError(f"{path} holds no chosen model")
     preds = parts[0]
     for p in parts[1:]:
         preds = preds.unionByName(p)
-    preds = preds.withColumn("run_id", F.lit("saved_model")).withColumn("rule", F.lit("default")) \
+    preds = preds.withColumn("run_id", F.lit("saved_model")) \
         .withColumn("_det_pos", F.lit(0)).withColumn("_rule_pos", F.lit(0))
     if label_col:
         preds = preds.join(new_rows.select(*by, key, F.col(label_col).cast("int").alias("label")), on=[*by, key],
@@ -398,13 +420,14 @@ def _evaluate_with_profile(ds: Dataset, preds: DataFrame, profile: DataFrame, sc
             inc = ds.incidents.join(preds.select(*run_keys).distinct(), on=by)
             matches = materialize(rca.match_incidents(inc, seg_causes, run_keys))
             hit = rca.rca_hit_rate(matches, run_keys).select(*run_keys, F.col("hit_rate").alias("rca_hit_at_k"))
-    board = preds.select(*run_keys, "detector_name").distinct().join(det.drop("accuracy"),
+            hit = hit.join(contrib.select(*run_keys).distinct(), on=run_keys, how="left_semi")
+    board = preds.select(*run_keys, "detector_name", "rule").distinct().join(det.drop("accuracy"),
                                                                     on=[*run_keys, "detector_name"], how="left") \
         .join(rank.select(*run_keys, "roc_auc", "pr_auc"), on=run_keys, how="left")
     board = board.join(hit, on=run_keys, how="left") if hit is not None else \
         board.withColumn("rca_hit_at_k", F.lit(None).cast("double"))
     board = board.select(*by, F.lit(0).alias("position"), "run_id", F.lit("success").alias("status"),
-                         "detector_name", F.lit("default").alias("threshold_strategy"), *BOARD_METRICS,
+                         "detector_name", F.col("rule").alias("threshold_strategy"), *BOARD_METRICS,
                          F.lit(int(top_k)).alias("top_k"), F.lit(None).cast("string").alias("error"))
     return GridResult(materialize(board), preds, seg_causes, matches, root, models, scaler, profile)
 

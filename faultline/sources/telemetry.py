@@ -9,7 +9,7 @@ is the 0-based rank of ``ts`` within ``(machine_id, split)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.columns import label_from_text, nan_to_null, null_count
@@ -76,24 +76,22 @@ def clean_telemetry(raw: DataFrame, with_seq: bool = True, with_missing: bool =
     return clean.select(*order)
 
 
-def clean_readings(spark: SparkSession, data_dir: str, with_seq: bool = True) -> DataFrame:
-    return clean_telemetry(read_raw_telemetry(spark, data_dir), with_seq=with_seq, with_missing=False)
+def machine_folder() -> Column:
+    """The machine as a folder name. Folders can't tell an empty id from a missing one, so both
+    share one; the exact ``machine_id`` is stored in the files."""
+    return F.coalesce(F.expr("nullif(machine_id, '')"), F.lit("unnamed"))
 
 
-def write_clean_telemetry(clean: DataFrame, quarantine: DataFrame, path: str) -> None:
+def write_clean_telemetry(clean: DataFrame, quarantine: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
     """Write the clean table partitioned by split and machine, and the quarantine beside it.
 
-    ``overwrite`` with dynamic partition overwrite replaces exactly the partitions
-    being written, so a rerun never appends duplicates.
+    A long history is written by several tasks, ``rows_per_file`` readings each. Only the
+    partitions being written are replaced, so a rerun never appends duplicates.
     """
-    spark = clean.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (clean.repartition("split", "machine_id").write.mode("overwrite")
-         .partitionBy("split", "machine_id").parquet(f"{path}/clean"))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    part = F.floor(F.col("seq") / rows_per_file)
+    (clean.withColumn("machine", machine_folder()).repartition("split", "machine_id", part)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("split", "machine").parquet(f"{path}/clean"))
     quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
 
 
@@ -105,11 +103,6 @@ def clean_labels(labels_raw: DataFrame) -> DataFrame:
             .groupBy("machine_id", "ts").agg(F.max("label").alias("label")))
 
 
-def attach_labels(test_readings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Left-join labels onto readings by (machine_id, ts); a reading without a label gets null."""
-    return test_readings.join(labels, on=["machine_id", "ts"], how="left")
-
-
 def label_alignment(test_readings: DataFrame, labels: DataFrame) -> DataFrame:
     """Per machine: readings, label rows, labels without a reading and readings without a label."""
     r = test_readings.select("machine_id", "ts").withColumn("_has_r", F.lit(1))

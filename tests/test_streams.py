@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline.plans.streams import merge_by_ingest_day
-from faultline.sources.telemetry import clean_telemetry
+from faultline.sources.telemetry import clean_telemetry, quarantined_readings, write_clean_telemetry
 from faultline.streaming import telemetry as st
 
 T0 = dt.datetime(2026, 2, 10, 0, 0)
@@ -30,6 +30,8 @@ def _rows():
         (6, "m2", T0, "bogus", 0.5, 0.5, T0 + 0.2 * h),
         (7, "m1", T0 - 48 * h, "train", 0.2, 0.3, T0 - 47 * h),
         (8, "m1", T0 - 47 * h, "train", 0.4, 0.1, T0 - 46 * h),
+        (9, "", T0, "train", 0.4, 0.1, T0 + 0.1 * h),
+        (10, "", T0 + h, "train", 0.4, 0.1, T0 + 30 * h),
     ]
 
 
@@ -55,6 +57,22 @@ def test_stream_clean_equals_batch_clean_and_restarts_idempotently(spark, delive
     assert spark.read.parquet(quar).count() == 1
 
 
+def test_frozen_statistics_outlive_their_source(spark, deliveries, tmp_path):
+    train = clean_telemetry(deliveries[0], with_seq=False).where("split = 'train'")
+    first = st.frozen_statistics(train, ["channel_0"], str(tmp_path / "s")).collect()
+    later = st.frozen_statistics(train.withColumn("channel_0", F.lit(7.0)), ["channel_0"], str(tmp_path / "s"))
+    assert sorted(later.collect()) == sorted(first)
+
+
+def test_clean_telemetry_keeps_exact_machine_ids(spark, deliveries, tmp_path):
+    clean = clean_telemetry(deliveries[0])
+    for _ in range(2):
+        write_clean_telemetry(clean, quarantined_readings(deliveries[0]), str(tmp_path / "w"), rows_per_file=1)
+    back = spark.read.schema(clean.schema).parquet(str(tmp_path / "w" / "clean")).select(*clean.columns)
+    assert sorted(back.collect(), key=repr) == sorted(clean.collect(), key=repr)
+    assert back.where("machine_id = ''").count() == 2
+
+
 def test_merge_by_day_equals_all_at_once_and_replays_are_noops(spark, deliveries, tmp_path):
     raw, _ = deliveries
     table = str(tmp_path / "merged")
@@ -67,7 +85,7 @@ def test_merge_by_day_equals_all_at_once_and_replays_are_noops(spark, deliveries
 def test_hourly_counts_follow_corrections(spark, deliveries, tmp_path):
     raw, src = deliveries
     stats = st.frozen_statistics(clean_telemetry(raw, with_seq=False).where("split = 'train'"),
-                                 ["channel_0", "channel_1"])
+                                 ["channel_0", "channel_1"], str(tmp_path / "statistics"))
     table = str(tmp_path / "hourly")
     st.run_hourly_alert_stream(spark, src, table, str(tmp_path / "hc"), stats, cutoff=4.0, files_per_trigger=1)
     got = {(r.hour, r.n_readings, r.n_alerts) for r in spark.read.parquet(table).collect()}
