@@ -43,6 +43,13 @@ def clean(spark: SparkSession, data_dir: str, with_seq: bool = True) -> DataFram
     return materialize(clean_telemetry(read_raw_telemetry(spark, data_dir), with_seq=with_seq, with_missing=False))
 
 
+def clean_once(spark: SparkSession, data_dir: str, channels: list[str] = CHANNELS) -> DataFrame:
+    """Clean readings without positions for a job that reads them a single time: nothing is
+    stored, and only the named channels are read."""
+    raw = read_raw_telemetry(spark, data_dir).select("machine_id", "ts", "split", "reading_id", "ingested_at", *channels)
+    return clean_telemetry(raw, with_seq=False, with_missing=False)
+
+
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_labels(read_table(spark, data_dir, "telemetry_labels"))
 
@@ -71,6 +78,11 @@ def standin_score(test: DataFrame, reference: DataFrame) -> DataFrame:
     return j.select(*test.columns, mean_squared_z(CHANNELS).alias("score"))
 
 
+def scored_test(readings: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of the test readings with their ``score``, stored."""
+    return materialize(standin_score(test_of(readings), train_of(readings)).select(*columns, "score"))
+
+
 def flagged_test(readings: DataFrame, percentile: float = 95.0) -> DataFrame:
     """Test readings with score, threshold and prediction (stand-in detector)."""
     scored = materialize(standin_score(test_of(readings), train_of(readings)))
@@ -118,7 +130,7 @@ def attach_telemetry_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine: feature count, clean train and test readings, labelled anomalies, unlabelled."""
-    readings = clean(spark, data_dir, with_seq=False).select("machine_id", "split", "ts")
+    readings = clean_once(spark, data_dir, []).select("machine_id", "split", "ts")
     j = readings.join(labels(spark, data_dir), on=["machine_id", "ts"], how="left")
     is_test = F.col("split") == "test"
     return j.groupBy("machine_id").agg(
@@ -147,7 +159,7 @@ def corrections_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine and channel: n, mean and population std (1 when 0 or no values) of clean train values."""
-    stats = scaler_fit(train_values(clean(spark, data_dir, with_seq=False)), CHANNELS, BY)
+    stats = scaler_fit(train_values(clean_once(spark, data_dir)), CHANNELS, BY)
     return scaler_long(stats, CHANNELS, BY).select("machine_id", "feature", "mean", "scale", "n")
 
 
@@ -161,7 +173,7 @@ def scaler_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine: readings per split, test readings with a null channel, channels
     constant (or empty) in training."""
-    readings = clean(spark, data_dir, with_seq=False)
+    readings = clean_once(spark, data_dir)
     any_null = F.lit(False)
     for c in CHANNELS:
         any_null = any_null | F.col(c).isNull()
@@ -182,7 +194,7 @@ def feature_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test readings the stand-in detector flags, with their scores."""
-    f = flagged_test(clean(spark, data_dir))
+    f = threshold_percentile(scored_test(clean(spark, data_dir), "machine_id", "seq"), "score", 95.0, BY)
     return f.where(F.col("prediction") == 1).select("machine_id", "seq", "score")
 
 
@@ -190,7 +202,7 @@ def approx_threshold_percentile(spark: SparkSession, data_dir: str) -> DataFrame
     """Per machine, a one-pass sketch estimate of the 95th-percentile cut-off (rank error
     at most 0.5% of n) and the number of scores strictly above it."""
     readings = clean(spark, data_dir, with_seq=False)
-    scored = materialize(standin_score(test_of(readings), train_of(readings)))
+    scored = scored_test(readings, "machine_id")
     t = approx_percentile_by(scored, BY, "score", 0.95, rel_error=0.005)
     return (scored.join(t, on=BY).groupBy("machine_id", "threshold")
             .agg(F.count_if(F.col("score") > F.col("threshold")).alias("n_flagged")))
@@ -198,7 +210,7 @@ def approx_threshold_percentile(spark: SparkSession, data_dir: str) -> DataFrame
 
 def score_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine and test position: score, flag, label and a marker of true and predicted anomalies."""
-    f = flagged_test(clean(spark, data_dir))
+    f = threshold_percentile(scored_test(clean(spark, data_dir), "machine_id", "seq", "ts"), "score", 95.0, BY)
     j = f.join(labels(spark, data_dir), on=["machine_id", "ts"], how="left")
     return profiling.score_timeline(j, ["machine_id", "seq"])
 
@@ -216,7 +228,7 @@ def inference_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine and channel: training mean and floored sample std."""
-    prof = rca.reference_profile(train_values(clean(spark, data_dir, with_seq=False)), CHANNELS, BY)
+    prof = rca.reference_profile(train_values(clean_once(spark, data_dir)), CHANNELS, BY)
     return rca.profile_long(prof, CHANNELS, BY)
 
 

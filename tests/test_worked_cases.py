@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline.operators import metrics, profiling, rca
-from faultline.operators.prepare import holdout_split, scaler_fit, stratified_split
+from faultline.operators.prepare import holdout_split, name_channels, scaler_fit, stratified_split
 from faultline.operators.thresholds import threshold_percentile, threshold_stddev, threshold_value
 
 FEATS = ["channel_0", "channel_1", "channel_2"]
@@ -147,3 +147,11 @@ def test_splits_have_exact_sizes_and_are_stable(spark):
     sizes = {r.c: r.n for r in df.groupBy("c").agg(F.count("*").alias("n")).collect()}
     assert sum(per.values()) == math.ceil(0.3 * 1003)
     assert all(abs(per[c] - 0.3 * sizes[c]) < 1 for c in sizes)
+
+
+def test_channels_are_named_by_position_or_by_a_list(spark):
+    df = spark.createDataFrame([(1.0, 2.0)], "a double, b double")
+    assert name_channels(df).columns == ["channel_0", "channel_1"]
+    assert name_channels(df, ["x", "y"]).first().asDict() == {"x": 1.0, "y": 2.0}
+    with pytest.raises(ValueError):
+        name_channels(df, ["x"])
