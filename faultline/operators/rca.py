@@ -8,6 +8,8 @@ aggregated result is unpivoted and ranked.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -282,3 +284,38 @@ def dominant_feature(rows: DataFrame, stats: DataFrame, features: Sequence[str],
                      lambda s: s["abs_z"].isNotNull())
     best = F.array_max(cands)
     return z.select(*keys, best["feature"].alias("feature"), best["abs_z"].alias("abs_z"))
+
+
+def audit_incidents(readings: DataFrame, incidents: DataFrame, by: Sequence[str], width: int = 1024) -> DataFrame:
+    """Per group, how incidents ``(by..., start_seq, end_seq)`` and labelled readings
+    ``(by..., seq, label)`` agree.
+
+    Incidents are cut to the readings' range and into pieces of ``width`` positions. Equal pieces
+    collapse, so long and repeated incidents cost no more than the positions they cover.
+    """
+    by = list(by)
+
+    def same(a: str, b: str):
+        return functools.reduce(operator.and_, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in by])
+
+    last = readings.groupBy(*by).agg(F.max("seq").alias("last"))
+    known = incidents.alias("i").join(last.alias("l"), same("i", "l"), "left").select("i.*", "last")
+    cut = (known.where("last IS NOT NULL")
+           .select(*by, F.greatest("start_seq", F.lit(0)).alias("lo"), F.least("end_seq", "last").alias("hi"))
+           .where("lo <= hi")
+           .withColumn("piece", F.explode(F.sequence(F.floor(F.col("lo") / width), F.floor(F.col("hi") / width)))))
+    pieces = cut.select(*by, "piece", F.greatest("lo", F.col("piece") * width).alias("lo"),
+                        F.least("hi", (F.col("piece") + 1) * width - 1).alias("hi")).distinct()
+    covered = readings.withColumn("piece", F.floor(F.col("seq") / width)).alias("r").join(
+        pieces.alias("p"), same("r", "p") & (F.col("r.piece") == F.col("p.piece"))
+        & F.col("r.seq").between(F.col("p.lo"), F.col("p.hi")), "left_semi")
+    label = F.col("label")
+    outside = F.col("last").isNull() | (F.col("end_seq") > F.col("last"))
+    parts = [known.groupBy(*by).agg(F.count("*").alias("n_incidents"), F.count_if(outside).alias("n_out_of_range")),
+             readings.groupBy(*by).agg(F.count_if(label == 1).alias("n_anomalies")),
+             covered.groupBy(*by).agg(F.count_if(label == 1).alias("n_anomalies_covered"),
+                                      F.count_if(label == 0).alias("n_normal_covered"),
+                                      F.count_if(label.isNull()).alias("n_unlabelled_covered"))]
+    counts = [c for p in parts for c in p.columns if c not in by]
+    together = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return together.groupBy(*by).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])

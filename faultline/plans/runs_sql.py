@@ -88,3 +88,13 @@ SELECT s.path, s.run_dir, json_extract_string(body, '$.run_id') AS run_id,
        json_extract_string(body, '$.generated_at') AS generated_at, coalesce(o.outputs, []::VARCHAR[]) AS outputs
 FROM s LEFT JOIN o USING (run_dir)
 """
+
+
+OPEN_BOARD_RUNS_SQL = f"""
+WITH k AS (SELECT DISTINCT substr(run_dir, instr(run_dir, 'artifacts/') + 10) AS id
+           FROM ({RUN_CATALOG_SQL}) WHERE instr(run_dir, 'artifacts/') > 0),
+b AS (SELECT entry_id, CASE WHEN instr(run_dir, 'artifacts/') > 0
+                            THEN substr(run_dir, instr(run_dir, 'artifacts/') + 10) END AS asked FROM run_board)
+SELECT entry_id, asked, coalesce(k.id, (SELECT max(id) FROM k)), k.id IS NULL
+FROM b LEFT JOIN k ON k.id = b.asked
+"""

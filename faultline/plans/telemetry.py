@@ -328,3 +328,13 @@ def parse_incident_notes_job(spark: SparkSession, data_dir: str, out_dir: str |
     incident_quarantine(notes).write.mode("overwrite").parquet(f"{out}/quarantine")
     report("parse_incident_notes", **incident_line_counts(notes).collect()[0].asDict())
     return parse_incident_notes(notes)
+
+
+def ground_truth_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine, whether incident notes and anomaly labels agree, to be read before hit
+    rates and F1 are trusted."""
+    raw = read_raw_telemetry(spark, data_dir).select("machine_id", "ts", "split", "reading_id", "ingested_at")
+    test = test_of(clean_telemetry(raw, with_missing=False)).select("machine_id", "seq", "ts")
+    labelled = test.join(labels(spark, data_dir), on=["machine_id", "ts"], how="left")
+    return rca.audit_incidents(materialize(labelled.select("machine_id", "seq", "label")), incidents(spark, data_dir)
+                               .select("machine_id", "start_seq", "end_seq"), BY)

@@ -432,3 +432,21 @@ SELECT machine_id, CASE WHEN m >= greatest(10, floor(0.1 * n)) THEN 'predicted_n
        (CASE WHEN m >= greatest(10, floor(0.1 * n)) THEN m ELSE n END)::BIGINT AS n_rows
 FROM c
 """
+
+
+GROUND_TRUTH_AUDIT_SQL = f"""
+WITH r AS (SELECT * FROM ({ATTACH_TELEMETRY_LABELS_SQL})),
+i AS (SELECT * FROM ({PARSE_INCIDENT_NOTES_SQL})),
+c AS (SELECT *, EXISTS (SELECT 1 FROM i WHERE i.machine_id = r.machine_id AND r.seq BETWEEN start_seq AND end_seq) AS hit
+      FROM r),
+m AS (SELECT machine_id FROM r UNION SELECT machine_id FROM i)
+SELECT machine_id,
+  (SELECT count(*) FROM i WHERE i.machine_id = m.machine_id),
+  (SELECT count(*) FROM i WHERE i.machine_id = m.machine_id
+     AND end_seq > coalesce((SELECT max(seq) FROM r WHERE r.machine_id = m.machine_id), -1)),
+  (SELECT count(*) FROM c WHERE c.machine_id = m.machine_id AND label = 1),
+  (SELECT count(*) FROM c WHERE c.machine_id = m.machine_id AND label = 1 AND hit),
+  (SELECT count(*) FROM c WHERE c.machine_id = m.machine_id AND label = 0 AND hit),
+  (SELECT count(*) FROM c WHERE c.machine_id = m.machine_id AND label IS NULL AND hit)
+FROM m
+"""

@@ -75,6 +75,8 @@ CASES = [
     ("select_best_run", runs.select_best_run, runs_sql.SELECT_BEST_RUN_SQL),
     ("duplicate_run_ids", runs.duplicate_run_ids, runs_sql.DUPLICATE_RUN_IDS_SQL),
     ("link_runs", runs.link_runs, runs_sql.LINK_RUNS_SQL),
+    ("open_board_runs", runs.open_board_runs, runs_sql.OPEN_BOARD_RUNS_SQL),
+    ("ground_truth_audit", telemetry.ground_truth_audit, telemetry_sql.GROUND_TRUTH_AUDIT_SQL),
     ("metrics_long", runs.metrics_long, runs_sql.METRICS_LONG_SQL),
 ]
 
@@ -88,7 +90,7 @@ ODD = ["ingest", "flagged_rows", "corrections_log", "parse_incident_notes", "thr
        "select_best_run", "link_runs", "duplicate_run_ids", "attach_telemetry_labels", "feature_validation",
        "match_incidents", "population_stability", "dominant_feature", "score_histogram", "feature_histogram",
        "classification_report", "sensor_dataset_summary", "ingest_sensor_logs", "run_catalog", "workflow_summary",
-       "failed_run_report", "lof_fit", "lof_detector_run"]
+       "failed_run_report", "lof_fit", "lof_detector_run", "open_board_runs", "ground_truth_audit"]
 
 
 @pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ODD], ids=[c[0] for c in CASES if c[0] in ODD])
