@@ -47,7 +47,7 @@ def test_autoencoders_learn(spark, small, readings):
         assert own.n_train.iloc[0] + own.n_val.iloc[0] == len(readings[machine, "train"][0])
 
 
-def test_sampled_outlier_factors_equal_exact_ones_on_short_series(spark, small, readings):
+def test_sampled_outlier_factors_cover_every_test_reading(spark, small, readings):
     sizes = {m: len(seq) for (m, split), (seq, _) in readings.items() if split == "train"}
     sampled = neighbours.approx_lof_sampled(spark, small, k=5)
     found = {(r.machine_id, r.seq): r for r in sampled.collect()}
