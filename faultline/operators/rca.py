@@ -38,17 +38,20 @@ def _interpolated(sorted_arr: Column, q: float) -> Column:
 
 
 def reference_profile(train: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Wide profile per group: ``<f>__mean`` and floored ``<f>__std``.
+    """Wide profile per group: ``<f>__mean`` and floored ``<f>__std`` (see :func:`floored_profile`)."""
+    aggs = []
+    for f in features:
+        aggs += [F.avg(f).alias(f"{f}__mean"), sample_std_or_zero(f).alias(f"{f}__sstd")]
+    return floored_profile(train.groupBy(*list(by)).agg(*aggs), features, by)
+
+
+def floored_profile(raw: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """A profile from one row per group with ``<f>__mean`` and the sample std ``<f>__sstd``.
 
     floor = max(10th percentile of the group's positive stds, 1e-3), or 1e-3 when none
     is positive; each std is raised to at least the floor. The percentile runs over an
     array of at most len(features) values inside one row.
     """
-    by = list(by)
-    aggs = []
-    for f in features:
-        aggs += [F.avg(f).alias(f"{f}__mean"), sample_std_or_zero(f).alias(f"{f}__sstd")]
-    raw = train.groupBy(*by).agg(*aggs)
     positives = F.sort_array(F.filter(F.array(*[F.col(f"{f}__sstd") for f in features]), lambda s: s > 0))
     floor = F.when(F.size(positives) > 0, F.greatest(_interpolated(positives, 0.1), F.lit(FLOOR_MIN))) \
              .otherwise(F.lit(FLOOR_MIN))
@@ -118,6 +121,13 @@ def unpivot_features(df: DataFrame, keys: Sequence[str], features: Sequence[str]
     return df.unpivot(list(keys), list(features), "feature", value_name)
 
 
+def largest_feature(features: Sequence[str]) -> Column:
+    """The name of the feature with the largest value in a row: nulls skipped, ties to the
+    earlier feature, null when all are null."""
+    top = F.greatest(*[F.col(f) for f in features])
+    return F.coalesce(*[F.when(F.col(f) == top, F.lit(f)) for f in features])
+
+
 def rank_features(wide: DataFrame, keys: Sequence[str], features: Sequence[str], top_k: int,
                   value_name: str = "contribution_score") -> DataFrame:
     """Unpivot one row per key group and keep the top_k features by value (descending,

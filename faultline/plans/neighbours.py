@@ -127,9 +127,16 @@ RULES = ["default", "percentile_95", "percentile_97", "stddev_3"]
 
 def lof_benchmark_grid(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One leaderboard row per machine and threshold rule for the LOF scores, written as
-    the leaderboard. Each rule's cut-offs are computed on their own; a rule that fails gets rows
-    without figures while the others go on."""
-    s = lof_test_scores(spark, data_dir)
+    the leaderboard."""
+    out = out_dir or scratch_path(spark, "lof_benchmark_grid")
+    benchmark_board(lof_test_scores(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/leaderboard")
+    return spark.read.parquet(f"{out}/leaderboard")
+
+
+def benchmark_board(s: DataFrame) -> DataFrame:
+    """The quality of every threshold rule per machine, from scores with labels. Each rule's
+    cut-offs are computed on their own; a rule that fails gets rows without figures while the
+    others go on."""
     rule_tables = [("default", lambda: s.select(*BY).distinct().withColumn("threshold_value",
                                                                             F.lit(None).cast("double"))),
                    ("percentile_95", lambda: percentile_by(s, BY, "anomaly_score", 0.95, "threshold_value")),
@@ -161,9 +168,7 @@ def lof_benchmark_grid(spark: SparkSession, data_dir: str, out_dir: str | None =
         if rule in failed:
             board = board.unionByName(s.select(*BY).distinct().select(
                 *BY, F.lit(pos).alias("position"), F.lit(f"lof__{rule}").alias("run_id")), allowMissingColumns=True)
-    out = out_dir or scratch_path(spark, "lof_benchmark_grid")
-    board.write.mode("overwrite").parquet(f"{out}/leaderboard")
-    return spark.read.parquet(f"{out}/leaderboard")
+    return board
 
 
 def lof_incident_rca(spark: SparkSession, data_dir: str, top_k: int = 5) -> DataFrame:

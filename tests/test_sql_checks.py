@@ -6,8 +6,17 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.plans import cards, neighbours, runs, sensors, streams, telemetry
-from faultline.plans import cards_sql, neighbours_sql, runs_sql, sensors_sql, streams_sql, telemetry_sql
+from faultline.plans import cards, neighbours, reports, runs, saved_runs, sensors, streams, telemetry
+from faultline.plans import (
+    cards_sql,
+    neighbours_sql,
+    reports_sql,
+    runs_sql,
+    saved_runs_sql,
+    sensors_sql,
+    streams_sql,
+    telemetry_sql,
+)
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -77,6 +86,9 @@ CASES = [
     ("link_runs", runs.link_runs, runs_sql.LINK_RUNS_SQL),
     ("open_board_runs", runs.open_board_runs, runs_sql.OPEN_BOARD_RUNS_SQL),
     ("ground_truth_audit", telemetry.ground_truth_audit, telemetry_sql.GROUND_TRUTH_AUDIT_SQL),
+    ("nightly_fleet_report", reports.nightly_fleet_report, reports_sql.NIGHTLY_FLEET_REPORT_SQL),
+    ("rig_fault_report", reports.rig_fault_report, reports_sql.RIG_FAULT_REPORT_SQL),
+    ("saved_run_threshold", saved_runs.saved_run_threshold, saved_runs_sql.SAVED_RUN_THRESHOLD_SQL),
     ("metrics_long", runs.metrics_long, runs_sql.METRICS_LONG_SQL),
 ]
 
@@ -90,7 +102,8 @@ ODD = ["ingest", "flagged_rows", "corrections_log", "parse_incident_notes", "thr
        "select_best_run", "link_runs", "duplicate_run_ids", "attach_telemetry_labels", "feature_validation",
        "match_incidents", "population_stability", "dominant_feature", "score_histogram", "feature_histogram",
        "classification_report", "sensor_dataset_summary", "ingest_sensor_logs", "run_catalog", "workflow_summary",
-       "failed_run_report", "lof_fit", "lof_detector_run", "open_board_runs", "ground_truth_audit"]
+       "failed_run_report", "lof_fit", "lof_detector_run", "open_board_runs", "ground_truth_audit",
+       "nightly_fleet_report", "rig_fault_report", "saved_run_threshold"]
 
 
 @pytest.mark.parametrize("name,job,sql", [c for c in CASES if c[0] in ODD], ids=[c[0] for c in CASES if c[0] in ODD])
