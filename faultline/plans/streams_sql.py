@@ -1,39 +1,8 @@
-"""Plain SQL statements of the final tables of the continuous telemetry jobs, for
-checking them against an independent engine (DuckDB) over the same tables."""
-
-from faultline.plans.telemetry_sql import CLEAN_CTE, _each
+"""Plain SQL of the table that batch-by-batch merges end with, for checking it against an
+independent engine (DuckDB) over the same tables."""
 
 MERGE_TELEMETRY_BATCHES_SQL = """
 SELECT machine_id, ts, reading_id, ingested_at FROM (
   SELECT *, row_number() OVER (PARTITION BY machine_id, ts ORDER BY ingested_at DESC, reading_id DESC) AS r
   FROM machine_telemetry) WHERE r = 1
 """
-
-STREAM_TELEMETRY_CLEAN_SQL = f"""
-WITH {CLEAN_CTE}
-SELECT machine_id, split, seq, ts, reading_id FROM clean
-"""
-
-# scores of the final version of each test reading against frozen training statistics
-_ALERTS_CTE = f"""{CLEAN_CTE},
-stats AS (
-  SELECT machine_id, {_each("avg({c}) AS m_{c}, coalesce(nullif(stddev_pop({c}), 0), 1) AS s_{c}")}
-  FROM clean WHERE split = 'train' GROUP BY machine_id
-),
-scored AS (
-  SELECT t.machine_id, t.ts, ({_each("coalesce(pow((t.{c} - m_{c}) / coalesce(s_{c}, 1), 2), 0)", " + ")})
-         / nullif({_each("((t.{c} - m_{c}) IS NOT NULL)::INT", " + ")}, 0) AS score
-  FROM clean t LEFT JOIN stats USING (machine_id) WHERE t.split = 'test'
-)"""
-
-STREAM_THRESHOLD_ALERTS_SQL = f"""
-WITH {_ALERTS_CTE}
-SELECT machine_id, ts, score FROM scored WHERE score > 4.0
-"""
-
-STREAM_HOURLY_ALERTS_SQL = f"""
-WITH {_ALERTS_CTE}
-SELECT machine_id, date_trunc('hour', ts) AS hour, count(*)::BIGINT AS n_readings,
-       count_if(score > 4.0)::BIGINT AS n_alerts
-FROM scored GROUP BY ALL
-"""

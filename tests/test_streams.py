@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from faultline.plans import streams
 from faultline.plans.streams import merge_by_ingest_day
 from faultline.sources.telemetry import clean_telemetry, quarantined_readings, write_clean_telemetry
 from faultline.streaming import telemetry as st
@@ -92,3 +93,19 @@ def test_hourly_counts_follow_corrections(spark, deliveries, tmp_path):
     h = dt.timedelta(hours=1)
     # the 9.0 reading alerted until its correction arrived; the late NaN reading still counts
     assert got == {(T0, 1, 0), (T0 + h, 1, 0), (T0 + 2 * h, 1, 0)}
+
+
+def test_hourly_counts_stopped_midway_equal_an_unbroken_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "CHANNELS", ["channel_0", "channel_1"])
+    raw = spark.createDataFrame(_rows(), SCHEMA)
+    train = clean_telemetry(raw, with_seq=False).where("split = 'train'")
+    early = F.col("ingested_at") < F.lit(T0 + dt.timedelta(hours=24))
+    src = str(tmp_path / "source")
+    raw.where(early).write.parquet(f"{src}/part=1")
+    at_stop = streams.continue_hourly_counts(spark, src, train, str(tmp_path / "work"))
+    raw.where(~early).unionByName(raw.where(early)).write.parquet(f"{src}/part=2")  # also delivers the first rows again
+    final = streams.continue_hourly_counts(spark, src, train, str(tmp_path / "work"))
+    got = {tuple(r)[1:] for r in streams.with_counts_at_stop(final, at_stop).collect()}
+    h = dt.timedelta(hours=1)
+    # the reading of the second hour alerted until its correction arrived after the stop
+    assert got == {(T0, 1, 0, 1, 0), (T0 + h, 1, 0, 1, 1), (T0 + 2 * h, 1, 0, 0, 0)}
