@@ -1,11 +1,11 @@
 """Near-duplicate lines: one line of each group stays.
 
 A line's set holds its character shingles (12 characters; a shorter line is one shingle).
-MinHash signatures come from the shingles whose hash is a multiple of eight, bands of two
-coordinates select candidates, the exact Jaccard similarity of the full sets confirms them,
-and connected lines form a group. The group's line in the document with the smallest id
-stays, there the first one; all others go. At the threshold 0.75 one pair in a thousand shares
-no band.
+MinHash signatures come from all shingles, bands of two coordinates select candidates, the
+exact Jaccard similarity of the sets confirms them, and connected lines form a group. The
+group's line in the document with the smallest id stays, there the first one; all others go.
+At the threshold 0.75 about one pair in a thousand is not compared, and up to five in a
+thousand among lines of fewer than 20 characters.
 
 Equal lines are one line from the start, so frequent lines cost nothing extra. Lines
 without a visible character separate paragraphs and always stay. Null texts stay null. Rows
@@ -24,10 +24,10 @@ from faultline.llm.components import bucket_links, connected_components
 from faultline.llm.storage import store
 
 SHINGLE = 12
-SAMPLING = 8
 BANDS, ROWS = 8, 2
 _random = random.Random(41)
-MASKS = [_random.randrange(-2**31, 2**31) for _ in range(BANDS * ROWS)]
+#: Masks with different leading bits pick different shingles, also from a line that has only a few.
+MASKS = [(lead << 28) + _random.randrange(2**28) for lead in _random.sample(range(-8, 8), BANDS * ROWS)]
 
 
 def _lines(docs: DataFrame, *columns: Column | str) -> DataFrame:
@@ -45,8 +45,7 @@ def signatures(lines: DataFrame) -> DataFrame:
     """(id, m0, m1, ...) with the coordinates of each distinct line."""
     units = lines.select("id", F.encode("line", "UTF-16BE").alias("units"))
     shingles = (units.select("id", "units", F.explode(_starts("units")).alias("at"))
-                .select("id", F.hash(F.substring("units", F.col("at"), F.lit(2 * SHINGLE))).alias("shingle"))
-                .where(F.col("shingle").bitwiseAND(SAMPLING - 1) == 0))
+                .select("id", F.hash(F.substring("units", F.col("at"), F.lit(2 * SHINGLE))).alias("shingle")))
     return shingles.groupBy("id").agg(
         *(F.min(F.col("shingle").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(MASKS)))
 

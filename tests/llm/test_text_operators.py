@@ -88,6 +88,13 @@ def test_lines_keep_their_first_copy(spark):
         1: (texts[1], 0), 2: ("own text", 2), 3: ("", 2), 4: (None, 0), 5: ("", 0), 6: (" \n ", 0)}
 
 
+def test_short_near_lines_are_found(spark):
+    lines = [" ".join(prose(1000 + i, 20))[:30] for i in range(100)]
+    rows = [(i, line) for i, line in enumerate(lines)] + [(1000 + i, line[:-1] + "#") for i, line in enumerate(lines)]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect() if r.n_dropped} == set(range(1000, 1100))
+
+
 def test_rule_counts_equal_a_plain_count(docs):
     texts = {r[0]: r[1] or "" for r in documents()}
     found = quality_rules.apply_rules(docs).collect()
