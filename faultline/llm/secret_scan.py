@@ -8,8 +8,8 @@ tests:
 * the number of runs above and below the middle of the alphabet,
 * the correlation of each character with the next.
 
-The alphabet is the smallest of hex, lower-case base 36, base 62 and base 64 that holds the
-token. The last two tests drop tokens that no random source would give. The first yields the
+The alphabet is the smallest of hex, base 32, base 36, base 62 and base 64 that holds the token;
+hex and base 36 count in either case. Padding is not tested. The last two tests drop tokens that no random source would give. The first yields the
 chance that ordinary text uses its characters as evenly; among the tokens of one alphabet and
 length class the Benjamini-Hochberg procedure then bounds the share of false finds, so short
 tokens, for which the test says little, need more evidence than long ones. Ranks come from
@@ -30,8 +30,11 @@ HEX = r"[0-9a-f]{32,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-ALPHABETS = {"hex": DIGITS + "abcdef", "base36": DIGITS + LOWER, "base62": DIGITS + LOWER + UPPER,
+#: From the smallest to the largest.
+ALPHABETS = {"hex": DIGITS + "abcdef", "upper hex": DIGITS + "ABCDEF", "base32": UPPER + "234567",
+             "base36": DIGITS + LOWER, "upper base36": DIGITS + UPPER, "base62": DIGITS + LOWER + UPPER,
              "base64": UPPER + LOWER + DIGITS + "+/-_="}
+PADDING = "(?<=[^=])={1,6}$"
 #: The chances that two and that three characters of ordinary text are equal.
 TEXT_REPEATS, TEXT_TRIPLES = 0.06, 0.0048
 STEPS_PER_TEN = 50
@@ -68,19 +71,20 @@ def battery(tokens: DataFrame) -> DataFrame:
     ``p_even`` is small if ordinary text would hardly use its characters so evenly; the others are
     small if a random source would hardly give such runs or such a correlation.
     """
-    value = F.col("value")
-    encoding = (F.when(value.rlike("^[0-9a-f]+$"), "hex").when(value.rlike("^[0-9a-z]+$"), "base36")
-                .when(value.rlike("^[0-9A-Za-z]+$"), "base62").otherwise("base64"))
+    body = F.col("body")
+    encoding = F.coalesce(*(F.when(body.rlike(f"^[{alphabet}]+$"), name) for name, alphabet in ALPHABETS.items()
+                            if name != "base64"), F.lit("base64"))
     alphabets = F.create_map(*(F.lit(x) for pair in ALPHABETS.items() for x in pair))
-    chars = tokens.withColumn("encoding", encoding).withColumn("alphabet", F.element_at(alphabets, F.col("encoding")))
-    chars = chars.withColumn("codes", F.transform(F.split("value", ""), lambda c: F.instr(F.col("alphabet"), c).cast("double")))
+    chars = tokens.withColumn("body", F.regexp_replace("value", PADDING, "")).withColumn("encoding", encoding)
+    chars = chars.withColumn("alphabet", F.element_at(alphabets, F.col("encoding")))
+    chars = chars.withColumn("codes", F.transform(F.split("body", ""), lambda c: F.instr(F.col("alphabet"), c).cast("double")))
     chars = chars.withColumn("n", F.size("codes").cast("double")).withColumn("a", F.length("alphabet").cast("double"))
 
     def total(column: Column) -> Column:
         return F.aggregate(column, F.lit(0.0), lambda x, y: x + y)
 
     # pairs of equal characters, from the count of each character of the alphabet
-    counts = F.transform(F.split("alphabet", ""), lambda c: F.col("n") - F.length(F.replace("value", c, F.lit(""))))
+    counts = F.transform(F.split("alphabet", ""), lambda c: F.col("n") - F.length(F.replace("body", c, F.lit(""))))
     chars = chars.withColumn("squares", total(F.transform(counts, lambda c: c * c)))
     chars = chars.withColumn("chi2", F.col("a") / F.col("n") * F.col("squares") - F.col("n"))
     n, a = F.col("n"), F.col("a")

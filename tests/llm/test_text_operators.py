@@ -201,6 +201,15 @@ def test_secrets_have_code_point_spans(spark):
     assert not any(spans[i] for i in range(25, len(texts)))
 
 
+@pytest.mark.parametrize("encoding", ["upper hex", "base32", "upper base36"])
+def test_upper_case_keys_are_found(spark, encoding):
+    # the keys are made up for the test
+    rng = random.Random(11)
+    texts = [f"see {''.join(rng.choices(secret_scan.ALPHABETS[encoding], k=56))}{'=' * (i % 2)} there" for i in range(20)]
+    found = secret_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sum(len(r.spans) for r in found) >= 18
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 37)), f"s{i % 4}" if i % 9 else None) for i in range(4000)]
     docs = spark.createDataFrame([*rows, (9000, None, "s1"), (9001, "", "empty")], "doc_id long, text string, source string")
