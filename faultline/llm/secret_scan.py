@@ -6,14 +6,16 @@ tests:
 
 * the chi-squared statistic of its characters against an even use of the alphabet,
 * the number of runs above and below the middle of the alphabet,
-* the correlation of each character with the next.
+* the correlation of each character with the next,
+* how rare its letters are in words, and how often digits, capitals and small letters take turns.
 
 The alphabet is the smallest of hex, base 32, base 36, base 62 and base 64 that holds the token;
-hex and base 36 count in either case. Padding is not tested. The last two tests drop tokens that no random source would give. The first yields the
-chance that ordinary text uses its characters as evenly; among the tokens of one alphabet and
-length class the Benjamini-Hochberg procedure then bounds the share of false finds, so short
-tokens, for which the test says little, need more evidence than long ones. Ranks come from
-counts per p-value step; no sort of all tokens is needed.
+hex and base 36 count in either case. Padding is not tested.
+
+The runs and the correlation drop tokens that no random source would give. The first and the last
+test together yield the chance that ordinary text looks so random, which is small for short keys
+too. Among the tokens of one alphabet and length class the Benjamini-Hochberg procedure then bounds
+the share of false finds. Ranks come from counts per p-value step; no sort of all tokens is needed.
 
 Null texts count as empty. Everything runs in built-in expressions.
 """
@@ -37,6 +39,12 @@ ALPHABETS = {"hex": DIGITS + "abcdef", "upper hex": DIGITS + "ABCDEF", "base32":
 PADDING = "(?<=[^=])={1,6}$"
 #: The chances that two and that three characters of ordinary text are equal.
 TEXT_REPEATS, TEXT_TRIPLES = 0.06, 0.0048
+#: Letters by their rarity in European languages, in bits; other characters count as the mean.
+RARITY = {3: "e", 4: "ainorst", 5: "cdhlmu", 6: "bfgkpvwy", 8: "jqxz"}
+#: Ordinary text of n characters has n * TEXT_RARITY bits and n * TEXT_PIECES pieces; a further piece
+#: counts PIECE_BITS. The sum spreads by TEXT_SPREAD * sqrt(n). Set by the long names in program code.
+TEXT_RARITY, TEXT_PIECES, PIECE_BITS, TEXT_SPREAD = 4.5, 0.17, 5, 2.0
+PIECE = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
 STEPS_PER_TEN = 50
 
 
@@ -66,10 +74,10 @@ def _upper_tail(z: Column) -> Column:
 
 
 def battery(tokens: DataFrame) -> DataFrame:
-    """``tokens`` (value) with ``encoding``, ``p_even``, ``p_runs`` and ``p_serial`` appended.
+    """``tokens`` (value) with ``encoding``, ``p_text``, ``p_runs`` and ``p_serial`` appended.
 
-    ``p_even`` is small if ordinary text would hardly use its characters so evenly; the others are
-    small if a random source would hardly give such runs or such a correlation.
+    ``p_text`` is small if ordinary text would hardly use its characters so evenly and mix rare
+    letters, digits and capitals so often; the others are small if a random source would hardly give such runs or such a correlation.
     """
     body = F.col("body")
     encoding = F.coalesce(*(F.when(body.rlike(f"^[{alphabet}]+$"), name) for name, alphabet in ALPHABETS.items()
@@ -91,6 +99,13 @@ def battery(tokens: DataFrame) -> DataFrame:
     text_chi2 = a * (1 + (n - 1) * F.greatest(F.lit(TEXT_REPEATS), 1.6 / a)) - n
     spread = a * F.sqrt(4 * n * (TEXT_TRIPLES - TEXT_REPEATS ** 2) + 2 * TEXT_REPEATS)
 
+    small = F.lower("body")
+    rarity = sum((bits - TEXT_RARITY) * (n - F.length(F.translate(small, letters, ""))) for bits, letters in RARITY.items())
+    pieces = F.regexp_count("body", F.lit(PIECE)) - TEXT_PIECES * n
+    odd = (rarity + PIECE_BITS * pieces) / (TEXT_SPREAD * F.sqrt(n))
+    # both values rise with each other; at a correlation of 0.5 their sum has the variance 3
+    unlike_text = ((text_chi2 - F.col("chi2")) / spread + odd) / 3 ** 0.5
+
     high = F.transform("codes", lambda c: (c > F.col("a") / 2).cast("double"))
     chars = chars.withColumn("high", high).withColumn("ones", total(F.col("high"))).withColumn("mean", total(F.col("codes")) / n)
     following = F.slice("high", F.lit(2), F.size("high") - 1)
@@ -102,15 +117,15 @@ def battery(tokens: DataFrame) -> DataFrame:
     products = total(F.zip_with(F.slice("centred", F.lit(1), F.size("centred") - 1),
                                 F.slice("centred", F.lit(2), F.size("centred") - 1), lambda x, y: x * y))
     power = F.greatest(total(F.transform("centred", lambda c: c * c)), F.lit(1e-9))
-    return (chars.withColumn("p_even", _upper_tail((text_chi2 - F.col("chi2")) / spread))
+    return (chars.withColumn("p_text", _upper_tail(unlike_text))
             .withColumn("p_runs", 2 * _upper_tail(F.abs(runs)))
             .withColumn("p_serial", 2 * _upper_tail(F.abs(products / power * F.sqrt(n))))
-            .select(*tokens.columns, "encoding", "p_even", "p_runs", "p_serial"))
+            .select(*tokens.columns, "encoding", "p_text", "p_runs", "p_serial"))
 
 
 def discoveries(tested: DataFrame, share: float = 0.05, level: float = 0.001) -> DataFrame:
     """The tokens that count as random, with at most ``share`` false ones expected per class."""
-    step = F.floor(-F.log10(F.greatest("p_even", F.lit(1e-30))) * STEPS_PER_TEN).cast("int")
+    step = F.floor(-F.log10(F.greatest("p_text", F.lit(1e-30))) * STEPS_PER_TEN).cast("int")
     classed = tested.withColumn("step", step).withColumn("size", F.floor(F.log2(F.length("value"))).cast("int"))
     steps = classed.groupBy("encoding", "size", "step").agg(F.count("*").alias("n"))
     # at most 1,501 steps per class

@@ -210,6 +210,19 @@ def test_upper_case_keys_are_found(spark, encoding):
     assert sum(len(r.spans) for r in found) >= 18
 
 
+def test_few_short_keys_are_found_among_many_words(spark):
+    # the keys are made up for the test
+    rng = random.Random(12)
+    words = ("request response handler message content update number service customer address invoice payment "
+             "shipping account history Report Window Server Client Table").split()
+    names = ["".join(rng.choices(words, k=4)) for _ in range(4000)]
+    keys = ["".join(rng.choices(secret_scan.ALPHABETS["base62"], k=k)) for k in (24, 32) for _ in range(5)]
+    rows = list(enumerate(names + keys))
+    found = secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    hits = {r.doc_id for r in found if r.spans}
+    assert len([i for i in hits if i >= len(names)]) >= 9 and len([i for i in hits if i < len(names)]) <= 2
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 37)), f"s{i % 4}" if i % 9 else None) for i in range(4000)]
     docs = spark.createDataFrame([*rows, (9000, None, "s1"), (9001, "", "empty")], "doc_id long, text string, source string")
