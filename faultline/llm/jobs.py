@@ -9,7 +9,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from faultline.llm import bpe, mixing, near_dedup, quality_rules, ranking, secret_scan, topk, url_rules, warc
+from faultline.llm import (
+    bpe,
+    filter_audit,
+    mixing,
+    near_dedup,
+    phrases,
+    quality_rules,
+    ranking,
+    secret_scan,
+    simhash,
+    topk,
+    url_rules,
+    warc,
+)
 from faultline.llm.line_dedup import drop_repeated_lines
 from faultline.session import scratch_path
 
@@ -110,3 +123,18 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     plan = mixing.plan_mix(_table(spark, folder, "documents"))
     return (plan.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken")))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def link_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each document and the group that nearly equal fingerprints form."""
+    return simhash.link_documents(_table(spark, folder, "documents"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, for every order of applying them."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
