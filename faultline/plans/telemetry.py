@@ -17,19 +17,19 @@ from faultline.operators import profiling, rca
 from faultline.operators.prepare import scaler_fit, scaler_long, scaler_transform
 from faultline.operators.quantiles import approx_percentile_by
 from faultline.operators.thresholds import threshold_percentile
-from faultline.session import materialize, report, scratch_path
+from faultline.session import lasting_path, materialize, report
 from faultline.sources.tables import read_table
 from faultline.sources.telemetry import (
     CHANNELS,
+    CleanTelemetry,
     check_label_alignment,
     clean_labels,
     clean_telemetry,
+    delivered_files,
     incident_line_counts,
     incident_quarantine,
     parse_incident_notes,
-    quarantined_readings,
     read_raw_telemetry,
-    write_clean_telemetry,
 )
 
 BY = ["machine_id"]
@@ -105,18 +105,26 @@ def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingestion
 
-def ingest_telemetry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One clean, positioned reading per machine and instant (see :mod:`faultline.sources.telemetry`),
-    written partitioned by split and machine with rows of an invalid split quarantined
-    beside it, and read back. Partitions are overwritten, so a rerun (or a restart after
-    a stop) replaces rather than appends; deliveries that keep arriving are handled
-    incrementally by the streaming cleaner."""
+def ingest_telemetry(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     files_per_step: int = 1000) -> DataFrame:
+    """One clean, positioned reading per machine and instant (see :mod:`faultline.sources.telemetry`).
+
+    The clean table and the quarantined rows stay in ``out_dir``, by default a fixed folder for
+    ``data_dir``. Delivered files are taken in ``files_per_step`` at a time, oldest first, and the table
+    lists those it holds. After a stop, or once more files have arrived, a later call goes on with
+    the files that are missing. If a file that was taken in has since changed or gone, all files
+    are read again.
+    """
     raw = read_raw_telemetry(spark, data_dir)
-    out = out_dir or scratch_path(spark, "clean_telemetry")
-    clean_rows = clean_telemetry(raw)
-    write_clean_telemetry(clean_rows, quarantined_readings(raw), out)
-    # partition values are read with the written types, not inferred from folder names
-    return spark.read.schema(clean_rows.schema).parquet(f"{out}/clean").select(*clean_rows.columns)
+    clean_rows = CleanTelemetry(spark, out_dir or lasting_path(spark, "clean_telemetry", data_dir))
+    files = delivered_files(raw)
+    if clean_rows.table.inputs() - files.keys():
+        clean_rows.start_over()
+    missing = [name for name in files if name not in clean_rows.table.inputs()]
+    for start in range(0, len(missing), files_per_step):
+        step = missing[start:start + files_per_step]
+        clean_rows.add(spark.read.schema(raw.schema).parquet(*[files[name] for name in step]), step)
+    return clean_rows.read() if files else clean_telemetry(raw)
 
 
 def attach_telemetry_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from faultline.operators.prepare import rows_with_nulls, rows_without_nulls, sca
 from faultline.operators.quantiles import percentile_by
 from faultline.operators.thresholds import stddev_threshold_table
 from faultline.session import materialize
+from faultline.sources.versioned import publish_folder
 
 THRESHOLD_RULES = ("default", "percentile_95", "percentile_97", "stddev_3")
 BOARD_METRICS = ["precision", "recall", "f1", "roc_auc", "pr_auc", "rca_hit_at_k"]
@@ -284,13 +285,19 @@ def summarise(board: DataFrame, by: Sequence[str], mode: str, chosen: DataFrame)
 # ---------------------------------------------------------------- storage
 
 def write_grid(result: GridResult, ds: Dataset, root: str, workflow: str, mode: str,
-               chosen: DataFrame | None = None) -> None:
+               chosen: DataFrame | None = None) -> str:
     """Write the leaderboard, every run's outputs (partitioned by run), the models, the
     scaler and profile, and promote each group's chosen model to ``best_model``. With
     ``chosen`` runs a workflow summary is written too.
 
-    Writes overwrite, so a rerun replaces earlier outputs instead of leaving stale ones."""
-    base = f"{root.rstrip('/')}/{workflow}"
+    All of it goes to a fresh folder, which is returned. It replaces the workflow's earlier outputs
+    once everything is written, so a stop midway leaves those complete."""
+    return publish_folder(result.leaderboard.sparkSession, f"{root.rstrip('/')}/{workflow}",
+                          lambda folder: _write_outputs(result, ds, folder, workflow, mode, chosen))
+
+
+def _write_outputs(result: GridResult, ds: Dataset, base: str, workflow: str, mode: str,
+                   chosen: DataFrame | None) -> None:
     result.leaderboard.write.mode("overwrite").parquet(f"{base}/leaderboard")
     runs = f"{base}/runs"
     result.predictions.write.mode("overwrite").partitionBy("run_id").parquet(f"{runs}/predictions")

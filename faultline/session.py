@@ -3,6 +3,7 @@ lineage cuts."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 import tempfile
@@ -83,6 +84,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, name: str, source: str) -> str:
+    """The same folder in every session for a job's lasting results from ``source``."""
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{shared.rstrip('/')}/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def store_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet below the checkpoint folder and read it back, so that each
     later step reads only the columns it needs."""

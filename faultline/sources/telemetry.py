@@ -9,12 +9,17 @@ is the 0-based rank of ``ts`` within ``(machine_id, split)``.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.functions.columns import label_from_text, nan_to_null, null_count
 from faultline.operators.ranking import dense_position
 from faultline.sources.tables import read_table
+from faultline.sources.versioned import VersionedTable
 
 N_CHANNELS = 38
 CHANNELS = [f"channel_{i}" for i in range(N_CHANNELS)]
@@ -82,17 +87,46 @@ def machine_folder() -> Column:
     return F.coalesce(F.expr("nullif(machine_id, '')"), F.lit("unnamed"))
 
 
-def write_clean_telemetry(clean: DataFrame, quarantine: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
-    """Write the clean table partitioned by split and machine, and the quarantine beside it.
+class CleanTelemetry:
+    """The clean table, partitioned by split and machine, with the rows of an invalid split beside it.
 
-    A long history is written by several tasks, ``rows_per_file`` readings each. Only the
-    partitions being written are replaced, so a rerun never appends duplicates.
+    Deliveries are added input by input. An input takes effect as a whole, and positions are counted
+    anew for the machines that it holds. A long history is written by several tasks,
+    ``rows_per_file`` readings each.
     """
-    part = F.floor(F.col("seq") / rows_per_file)
-    (clean.withColumn("machine", machine_folder()).repartition("split", "machine_id", part)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("split", "machine").parquet(f"{path}/clean"))
-    quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = 500_000):
+        self.table = VersionedTable(spark, f"{path}/clean", ["split", "machine"])
+        self.quarantine = VersionedTable(spark, f"{path}/quarantine", ["input"])
+        self.rows_per_file = rows_per_file
+
+    def start_over(self) -> None:
+        self.table.start_over()
+        self.quarantine.start_over()
+
+    def add(self, raw: DataFrame, inputs: Sequence[str]) -> None:
+        """Take in raw rows, which are all the rows of the named ``inputs``."""
+        name = hashlib.sha256("\n".join(sorted(inputs)).encode()).hexdigest()[:16]
+        # after a stop between the two tables, the same rows replace each other in quarantine
+        self.quarantine.update(quarantined_readings(raw).withColumn("input", F.lit(name)), DataFrame.distinct, inputs)
+        raw = raw.select("machine_id", "ts", "split", "reading_id", *channel_columns(raw), "ingested_at")
+        valid = raw.where(F.col("split").isin(*VALID_SPLITS)).withColumn("machine", machine_folder())
+        self.table.update(valid, self._clean, inputs, match=["machine"])
+
+    def _clean(self, rows: DataFrame) -> DataFrame:
+        part = F.floor(F.col("seq") / self.rows_per_file)
+        return (clean_telemetry(rows.drop("machine")).withColumn("machine", machine_folder())
+                .repartition("split", "machine", part))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("machine")
+
+
+def delivered_files(raw: DataFrame) -> dict[str, str]:
+    """The files behind ``raw``, oldest first: a name that changes with the content, and the path."""
+    found = raw.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return {f"{path} {size} {time}": unquote(path) for path, size, time in
+            found.orderBy("file_modification_time", "file_path").collect()}
 
 
 # ---------------------------------------------------------------- labels

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from faultline.plans import streams
 from faultline.plans.streams import merge_by_ingest_day
-from faultline.sources.telemetry import clean_telemetry, quarantined_readings, write_clean_telemetry
+from faultline.sources.telemetry import CleanTelemetry, clean_telemetry
 from faultline.streaming import telemetry as st
 
 T0 = dt.datetime(2026, 2, 10, 0, 0)
@@ -52,7 +52,7 @@ def test_stream_clean_equals_batch_clean_and_restarts_idempotently(spark, delive
     st.run_clean_stream(spark, src, table, ckpt, quar, files_per_trigger=1)
     # a second start finds nothing new and leaves the table as it is
     st.run_clean_stream(spark, src, table, ckpt, quar, files_per_trigger=1)
-    got = spark.read.parquet(table).select("machine_id", "ts", "reading_id")
+    got = st.read_curated(spark, table).select("machine_id", "ts", "reading_id")
     want = clean_telemetry(raw, with_seq=False).select("machine_id", "ts", "reading_id")
     assert sorted(got.collect()) == sorted(want.collect())
     assert spark.read.parquet(quar).count() == 1
@@ -67,10 +67,13 @@ def test_frozen_statistics_outlive_their_source(spark, deliveries, tmp_path):
 
 def test_clean_telemetry_keeps_exact_machine_ids(spark, deliveries, tmp_path):
     clean = clean_telemetry(deliveries[0])
+    stored = CleanTelemetry(spark, str(tmp_path / "w"), rows_per_file=1)
     for _ in range(2):
-        write_clean_telemetry(clean, quarantined_readings(deliveries[0]), str(tmp_path / "w"), rows_per_file=1)
-    back = spark.read.schema(clean.schema).parquet(str(tmp_path / "w" / "clean")).select(*clean.columns)
+        stored.add(deliveries[0], ["all"])
+    back = stored.read()
+    assert back.columns == clean.columns
     assert sorted(back.collect(), key=repr) == sorted(clean.collect(), key=repr)
+    assert stored.quarantine.read().count() == 1
     assert back.where("machine_id = ''").count() == 2
 
 
@@ -89,7 +92,7 @@ def test_hourly_counts_follow_corrections(spark, deliveries, tmp_path):
                                  ["channel_0", "channel_1"], str(tmp_path / "statistics"))
     table = str(tmp_path / "hourly")
     st.run_hourly_alert_stream(spark, src, table, str(tmp_path / "hc"), stats, cutoff=4.0, files_per_trigger=1)
-    got = {(r.hour, r.n_readings, r.n_alerts) for r in spark.read.parquet(table).collect()}
+    got = {(r.hour, r.n_readings, r.n_alerts) for r in st.hourly_table(spark, table).read().collect()}
     h = dt.timedelta(hours=1)
     # the 9.0 reading alerted until its correction arrived; the late NaN reading still counts
     assert got == {(T0, 1, 0), (T0 + h, 1, 0), (T0 + 2 * h, 1, 0)}
