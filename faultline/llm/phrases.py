@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from faultline.llm.storage import store
 
 LONGEST = 5
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
 #: A range of keys is cut so that its filters hold about this many keys over all blocks.
 RANGE_KEYS = 1 << 21
 
@@ -97,6 +97,15 @@ def unpack_filter(data: bytes, prefix: int, shared: int) -> tuple[np.ndarray, np
     return np.uint64(prefix << 64 - shared) | own >> np.uint64(shared), counts
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, byte by byte: first all lowest bytes, last the highest, which are mostly 0 and compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.uint64)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of one language as numbers: each word by its place in the block's word list, 0 for a stop."""
     for batch in batches:
@@ -124,7 +133,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 broken = np.flatnonzero(np.diff(passed)) + 1
                 ends = [0, len(words.dictionary)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang.as_py()]), pa.array([np.insert(codes, broken, 0).astype("<i4").tobytes()], pa.binary()),
+                    [pa.array([lang.as_py()]), pa.array([pack_numbers(np.insert(codes, broken, 0))], pa.binary()),
                      pa.ListArray.from_arrays(ends, words.dictionary.cast(pa.string())),
                      pa.ListArray.from_arrays(ends, pa.array(np.bincount(codes)[1:]))],
                     ["lang", "codes", "words", "counts"])
@@ -134,13 +143,16 @@ STATE = "block long, words binary, heads binary, filters array<struct<range:int,
 
 
 def _extend(length: int, shared: int):
-    """Number the frequent phrases of ``length`` words in a block and count those one word longer."""
+    """Number the frequent phrases of ``length`` words in a block and count those one word longer.
+
+    Single words are their own heads.
+    """
     def run(key: tuple, block: pa.Table, frequent: pa.Table) -> pa.Table:
         rows = []
         if block.num_rows and frequent.num_rows:
-            words = np.frombuffer(block["words"][0].as_py(), "<u4").astype(np.uint64)
-            heads = np.frombuffer(block["heads"][0].as_py(), "<u4").astype(np.uint64)
-            keys = heads if length == 1 else _keys(heads, words, length)
+            words = unpack_numbers(block["words"][0].as_py())
+            heads = unpack_numbers(block["heads"][0].as_py()) if length > 2 else words
+            keys = _keys(heads, words, length) if length > 1 else words
             known, numbers = (frequent[c].combine_chunks().flatten().to_numpy() for c in ("keys", "numbers"))
             known = known.view(np.uint64)
             order = np.argsort(known)
@@ -159,8 +171,8 @@ def _extend(length: int, shared: int):
                 cuts = np.searchsorted(longer, np.arange(1 << shared, dtype=np.uint64) << np.uint64(64 - shared)) if shared else [0]
                 filters = [{"range": i, "filter": pack_filter(longer[a:b], counts[a:b], shared)}
                            for i, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(longer)])) if b > a]
-                rows = [{"block": key[0].as_py(), "words": words.astype("<u4").tobytes(),
-                         "heads": heads.astype("<u4").tobytes(), "filters": filters}]
+                rows = [{"block": key[0].as_py(), "words": pack_numbers(words),
+                         "heads": pack_numbers(heads) if length > 1 else None, "filters": filters}]
         return pa.Table.from_pylist(rows, SCHEMA)
     return run
 
@@ -222,7 +234,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100) -> tuple[DataFrame,
     vocabulary = store(_numbered(counted.where(F.col("a") >= min_count)), "vocabulary")
     known = (listed.join(vocabulary.select("lang", F.col("phrase").alias("words"), "number"), ["lang", "words"])
              .groupBy("block").agg(F.collect_list("code").alias("keys"), F.collect_list("number").alias("numbers")))
-    state = blocks.select("block", F.col("codes").alias("words"), F.col("codes").alias("heads"))
+    state = blocks.select("block", F.col("codes").alias("words"), F.lit(None).cast("binary").alias("heads"))
     shorter, found = vocabulary, [vocabulary.select("lang", "phrase", F.lit(1).alias("length"), "a")]
     for length in range(1, LONGEST):
         known = known.toDF("held_by", "keys", "numbers")
