@@ -1,11 +1,16 @@
 """Exact k nearest neighbours as a blocked similarity join.
 
-Per group, query rows and reference rows are hashed into blocks of at most about
-``block_rows`` rows. Every (query block, reference block) pair of a group meets in one
-``cogroup`` task that computes all pairwise distances with NumPy and keeps each query
-row's local top-k; a window per query row then keeps the global top-k. Work is
-quadratic in the group size by nature, but no task holds more than two blocks, so a
-hot group is spread over many tasks.
+Rows are dealt into blocks of at most about ``block_rows`` rows. A (query block, reference block)
+pair meets in one ``cogroup`` task that computes all pairwise distances with NumPy and keeps each
+query row's local top-k; a window per query row then keeps the global top-k. No task holds more
+than two blocks, so a hot group is spread over many tasks.
+
+Once a group has more than a few reference blocks, groups are cut into cells around pivots, which are reference rows
+picked by hash. The triangle inequality bounds how near a cell's rows can be to a query: no nearer
+than the pivot's distance less the cell's radius. It also bounds the k-th neighbour from above, by
+the distance to a pivot plus that from the pivot to its nearest members. A query skips all cells
+that lie beyond its bound. The result is exact; clustered data need few of the pairs of blocks,
+data without clusters may need all of them.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline.operators._util import spread
+from faultline.session import materialize
 
 # the task kernels below run on executors that need not have this package installed
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -96,6 +102,103 @@ def _local_topk(features: Sequence[str], by: Sequence[str], q_key: str, r_key: s
     return run
 
 
+#: Up to so many reference blocks, comparing all pairs costs less than choosing among them.
+FEW_BLOCKS = 8
+#: Pivots per group at most. Cells with more rows than a block are cut by hash.
+PIVOTS = 256
+
+
+def _types(df: DataFrame, columns: Sequence[str]) -> list[T.StructField]:
+    return [T.StructField(c, df.schema[c].dataType) for c in columns]
+
+
+def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.stack([np.sqrt(((rows - p) ** 2).sum(axis=1)) for p in pivots], axis=1)
+
+
+def _nearest_pivot(feats: list[str], columns: list[str]):
+    def run(rows: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
+        if len(rows) == 0 or len(index) == 0:
+            return pd.DataFrame({c: [] for c in [*columns, "_rc", "_away"]})
+        away = _distances(rows[feats].to_numpy(dtype=np.float64), np.stack(index["_pivots"].iloc[0]))
+        return rows[columns].assign(_rc=away.argmin(axis=1), _away=away.min(axis=1))
+
+    return run
+
+
+def _cells_within_reach(feats: list[str], columns: list[str], k: int):
+    """For each query its nearest cell and all cells that may hold one of its ``k`` neighbours."""
+    def run(rows: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
+        if len(rows) == 0 or len(index) == 0:
+            return pd.DataFrame({c: [] for c in [*columns, "_qc", "_rc"]})
+        cells = index["_cells"].iloc[0]
+        number = np.array([c["_rc"] for c in cells])
+        radius = np.array([c["radius"] for c in cells])
+        near = [np.asarray(c["near"], dtype=np.float64) for c in cells]
+        away = _distances(rows[feats].to_numpy(dtype=np.float64), np.stack(index["_pivots"].iloc[0])[number])
+        own, reach = number[away.argmin(axis=1)], []
+        for i in range(0, len(rows), 256):
+            few = away[i:i + 256]
+            known = np.concatenate([few[:, [j]] + x for j, x in enumerate(near)], axis=1)
+            bound = np.partition(known, k - 1, axis=1)[:, [k - 1]] if known.shape[1] >= k else np.inf
+            slack = 1e-9 * (few + radius) + 1e-12  # more than the rounding of these sums
+            reach += [number[x] for x in few - radius - slack <= bound]
+        return rows[columns].assign(_qc=own, _rc=reach)
+
+    return run
+
+
+def _beside(rows: DataFrame, index: DataFrame, by: list[str], fn, schema: list[T.StructField]) -> DataFrame:
+    """Apply ``fn`` to the blocks of each group's rows, each together with the group's ``index`` row."""
+    keys = [*by, "_b"]
+    index = index.join(rows.select(*keys).distinct(), on=by)
+    index = index.toDF(*index.columns)  # fresh columns, since both sides come from the same rows
+    return (spread(rows, keys).groupBy(*keys).cogroup(spread(index, keys).groupBy(*keys))
+            .applyInPandas(fn, T.StructType(schema)))
+
+
+def near_blocks(q: DataFrame, r: DataFrame, sizes: DataFrame, by: Sequence[str], q_key: str, features: Sequence[str],
+                k: int, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Query and reference rows, each repeated for every pair of blocks (``PAIR``) to compare.
+
+    ``r`` has its key in ``_rk``; ``sizes`` has the numbers of blocks of each group, ``_qbn`` and ``_rbn``.
+    """
+    by, feats = list(by), list(features)
+    q_cols, r_cols = [*by, q_key, *feats], [*by, "_rk", *feats]
+    r = r.join(sizes, on=by).withColumn("_b", F.pmod(F.xxhash64("_rk"), F.col("_rbn")).cast("int"))
+    order = F.xxhash64(F.lit(7), "_rk")
+    pivots = (r.groupBy(*by, F.pmod(order, F.least(F.col("_rbn"), F.lit(PIVOTS))).alias("_p"))
+              .agg(F.min_by(F.array(*[F.col(c).cast("double") for c in feats]), F.struct(order, F.col("_rk"))).alias("_pivot"))
+              .groupBy(*by).agg(F.sort_array(F.collect_list("_pivot")).alias("_pivots")))
+    pivots = materialize(pivots)
+    cell, away = T.StructField("_rc", T.IntegerType()), T.StructField("_away", T.DoubleType())
+    r = materialize(_beside(r.select(*r_cols, "_b"), pivots, by, _nearest_pivot(feats, r_cols), [*_types(r, r_cols), cell, away]))
+
+    first = Window.partitionBy(*by, "_rc").orderBy("_away")
+    near = (r.select(*by, "_rc", "_away").withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= k)
+            .groupBy(*by, "_rc").agg(F.collect_list("_away").alias("near")))
+    cells = materialize(r.groupBy(*by, "_rc").agg(F.max("_away").alias("radius"), F.ceil(F.count("*") / block_rows).cast("int").alias("_parts"))
+                        .join(near, on=[*by, "_rc"]))
+    index = pivots.join(cells.groupBy(*by).agg(F.collect_list(F.struct("_rc", "radius", "near")).alias("_cells")), on=by)
+    q = q.join(sizes, on=by).withColumn("_b", F.pmod(F.xxhash64(F.col(q_key)), F.col("_qbn")).cast("int"))
+    reach = [T.StructField("_qc", T.IntegerType()), T.StructField("_rc", T.ArrayType(T.IntegerType()))]
+    q = materialize(_beside(q.select(*q_cols, "_b"), index, by, _cells_within_reach(feats, q_cols, k), [*_types(q, q_cols), *reach]))
+
+    parts = q.groupBy(*by, "_qc").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("_n"))
+    q = (q.join(parts, on=[*by, "_qc"]).withColumn("_qb", F.pmod(F.xxhash64(F.lit(3), F.col(q_key)), F.col("_n")).cast("int"))
+         .withColumn("_rc", F.explode("_rc")))
+    pairs = q.select(*by, "_qc", "_qb", "_rc").distinct()
+    split = cells.select(*by, "_rc", "_parts")
+    q = q.join(split, on=[*by, "_rc"]).withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    r = (r.join(split, on=[*by, "_rc"]).withColumn("_rb", F.pmod(F.xxhash64(F.lit(3), "_rk"), F.col("_parts")).cast("int"))
+         .join(pairs, on=[*by, "_rc"]))
+    return q.select(*q_cols, *PAIR), r.select(*r_cols, *PAIR).toDF(*r_cols, *PAIR)
+
+
+#: A pair of blocks: cell and part of the queries, cell and part of the references.
+PAIR = ["_qc", "_qb", "_rc", "_rb"]
+
+
 def knn_join(query: DataFrame, reference: DataFrame, by: Sequence[str], q_key: str, r_key: str,
              features: Sequence[str], k: int, exclude_self: bool = False,
              block_rows: int = 2048) -> DataFrame:
@@ -112,22 +215,20 @@ def knn_join(query: DataFrame, reference: DataFrame, by: Sequence[str], q_key: s
     nq = q.groupBy(*by).agg(F.count(F.lit(1)).alias("_nq"))
     nr = r.groupBy(*by).agg(F.count(F.lit(1)).alias("_nr"))
     # one row per group: the numbers of query and reference blocks
-    blocks = nq.join(nr, on=by, how="inner").select(
+    sizes = materialize(nq.join(nr, on=by, how="inner").select(
         *by, F.ceil(F.col("_nq") / block_rows).cast("int").alias("_qbn"),
-        F.ceil(F.col("_nr") / block_rows).cast("int").alias("_rbn"))
-    qb = (q.join(blocks, on=by)
-          .withColumn("_qb", F.pmod(F.xxhash64(F.col(q_key)), F.col("_qbn")).cast("int"))
-          .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_rbn") - 1))).drop("_qbn", "_rbn"))
-    rb = (r.join(blocks, on=by)
-          .withColumn("_rb", F.pmod(F.xxhash64(F.col("_rk")), F.col("_rbn")).cast("int"))
-          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_qbn") - 1))).drop("_qbn", "_rbn"))
-    key_types = {f.name: f.dataType for f in query.schema.fields}
-    schema = T.StructType([*[T.StructField(c, key_types[c]) for c in by],
-                           T.StructField(q_key, key_types[q_key]),
-                           T.StructField("neighbor", {f.name: f.dataType for f in reference.schema.fields}[r_key]),
+        F.ceil(F.col("_nr") / block_rows).cast("int").alias("_rbn")))
+    if (sizes.agg(F.max("_rbn")).first()[0] or 0) > FEW_BLOCKS:
+        qb, rb = near_blocks(q, r, sizes, by, q_key, feats, k + exclude_self, block_rows)
+    else:
+        one = [F.lit(0).alias("_qc"), F.lit(0).alias("_rc")]
+        own_q, own_r = F.pmod(F.xxhash64(F.col(q_key)), F.col("_qbn")).cast("int"), F.pmod(F.xxhash64("_rk"), F.col("_rbn")).cast("int")
+        qb = q.join(sizes, on=by).select(*q.columns, *one, own_q.alias("_qb"), F.explode(F.sequence(F.lit(0), F.col("_rbn") - 1)).alias("_rb"))
+        rb = r.join(sizes, on=by).select(*r.columns, *one, own_r.alias("_rb"), F.explode(F.sequence(F.lit(0), F.col("_qbn") - 1)).alias("_qb"))
+    schema = T.StructType([*_types(query, [*by, q_key]), T.StructField("neighbor", reference.schema[r_key].dataType),
                            T.StructField("distance", T.DoubleType())])
     fn = _local_topk(feats, by, q_key, "_rk", k, exclude_self)
-    keys = [*by, "_qb", "_rb"]
+    keys = [*by, *PAIR]
     cand = spread(qb, keys).groupBy(*keys).cogroup(spread(rb, keys).groupBy(*keys)).applyInPandas(fn, schema)
     w = Window.partitionBy(*by, q_key).orderBy("distance", "neighbor")
     return (cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
