@@ -3,7 +3,9 @@
 The merge ranks come from a local rank file, which the driver reads once and sends along
 with the tasks (its size is that of a vocabulary, not of the data). Long texts are cut
 before a single space between two other characters; a match of the split pattern never
-reaches across such a place, so the ids equal those of the whole text.
+reaches across such a place, so the ids equal those of the whole text. Long runs of white space
+skip the pattern, which can't match them: by its rule such a run is one piece, without its last
+character if other text follows.
 
 Null texts count as empty and have no ids. Strings that look like special tokens are
 ordinary text.
@@ -28,6 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 PART_CHARS = 1 << 16
 
 _SAFE = re.compile(r"(?<=\S) (?=\S)")
+#: What the split pattern counts as white space, a thousand times or more.
+_LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -53,7 +57,17 @@ def parts(text: str, limit: int = PART_CHARS) -> Iterator[str]:
 
 
 def encode(text: str | None, ranks: bytes) -> list[int]:
-    return [token for part in parts(text or "") for token in encoding(ranks).encode_ordinary(part)]
+    text, ids, start = text or "", [], 0
+    for blank in _LONG_BLANK.finditer(text):
+        end = blank.end() if blank.end() == len(text) else blank.end() - 1
+        ids += _encode_parts(text[start:blank.start()], ranks)
+        ids += encoding(ranks)._encode_single_piece(text[blank.start():end])
+        start = end
+    return ids + _encode_parts(text[start:], ranks)
+
+
+def _encode_parts(text: str, ranks: bytes) -> list[int]:
+    return [token for part in parts(text) for token in encoding(ranks).encode_ordinary(part)]
 
 
 def decode(ids: list[int], ranks: bytes) -> bytes:

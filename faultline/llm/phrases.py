@@ -238,8 +238,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100) -> tuple[DataFrame,
     shorter, found = vocabulary, [vocabulary.select("lang", "phrase", F.lit(1).alias("length"), "a")]
     for length in range(1, LONGEST):
         known = known.toDF("held_by", "keys", "numbers")
-        texts = state.select("block", "words", "heads")  # without the filters, which need not move again
-        state = store(texts.groupBy("block").cogroup(known.groupBy("held_by")).applyInArrow(_extend(length, shared), STATE), "phrases")
+        moved = state.select("block", "words", "heads")  # without the filters, which need not move again
+        state = store(moved.groupBy("block").cogroup(known.groupBy("held_by")).applyInArrow(_extend(length, shared), STATE), "phrases")
         merged = store(state.select("block", F.explode("filters").alias("x")).select("block", "x.range", "x.filter")
                        .groupBy("range").applyInArrow(_merge(min_count, shared), "block long, keys array<long>, "
                                                       "numbers array<long>, totals array<long>"), "frequent")
