@@ -98,3 +98,24 @@ b AS (SELECT entry_id, CASE WHEN instr(run_dir, 'artifacts/') > 0
 SELECT entry_id, asked, coalesce(k.id, (SELECT max(id) FROM k)), k.id IS NULL
 FROM b LEFT JOIN k ON k.id = b.asked
 """
+
+RUN_LEADERBOARD_LOOKUP_SQL = """
+WITH asked AS (
+  SELECT file_id, 'artifacts/' || json_extract_string(body, '$.workflow') || '/leaderboard.csv' AS requested
+  FROM (SELECT file_id, CASE WHEN json_valid(body) THEN body END AS body FROM run_files
+        WHERE ends_with(path, '/run_summary.json'))
+  WHERE json_type(body) = 'OBJECT'),
+opened AS (
+  SELECT file_id, requested, requested IS NULL OR requested NOT IN (SELECT board_id FROM run_board) AS fell_back
+  FROM asked),
+best AS (
+  SELECT board_id, run_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY board_id ORDER BY f1 DESC NULLS LAST, position, entry_id) AS r
+    FROM run_board WHERE status = 'success') WHERE r = 1)
+SELECT o.file_id, o.requested, b.board_id, o.fell_back,
+       (SELECT count(*) FROM run_board x WHERE x.board_id = b.board_id)::BIGINT, best.run_id
+FROM opened o
+LEFT JOIN (SELECT DISTINCT board_id FROM run_board) b
+  ON b.board_id = CASE WHEN o.fell_back THEN (SELECT min(board_id) FROM run_board) ELSE o.requested END
+LEFT JOIN best ON best.board_id = b.board_id
+"""

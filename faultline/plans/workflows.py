@@ -127,7 +127,11 @@ def benchmark_grid(ds: Dataset, detectors: Sequence[Detector], rules: Sequence[s
     if len(set(names)) != len(names):
         raise ValueError(f"detector names must be unique in a grid: {names}")
     scaler, train_s, test_s, _ = prepare(ds, use_test_only)
-    groups = test_s.select(*by).distinct()
+    # all groups of the input, also those without a complete row: their runs are on the board as failed
+    groups = ds.test.select(*by)
+    if ds.train is not None:
+        groups = groups.unionByName(ds.train.select(*by))
+    groups = materialize(groups.distinct())
     scored_parts, failures, models = [], [], {}
     for pos, det in enumerate(detectors):
         try:

@@ -85,6 +85,7 @@ CASES = [
     ("duplicate_run_ids", runs.duplicate_run_ids, runs_sql.DUPLICATE_RUN_IDS_SQL),
     ("link_runs", runs.link_runs, runs_sql.LINK_RUNS_SQL),
     ("open_board_runs", runs.open_board_runs, runs_sql.OPEN_BOARD_RUNS_SQL),
+    ("run_leaderboard_lookup", runs.run_leaderboard_lookup, runs_sql.RUN_LEADERBOARD_LOOKUP_SQL),
     ("ground_truth_audit", telemetry.ground_truth_audit, telemetry_sql.GROUND_TRUTH_AUDIT_SQL),
     ("nightly_fleet_report", reports.nightly_fleet_report, reports_sql.NIGHTLY_FLEET_REPORT_SQL),
     ("rig_fault_report", reports.rig_fault_report, reports_sql.RIG_FAULT_REPORT_SQL),
@@ -102,7 +103,7 @@ ODD = ["ingest", "flagged_rows", "corrections_log", "parse_incident_notes", "thr
        "select_best_run", "link_runs", "duplicate_run_ids", "attach_telemetry_labels", "feature_validation",
        "match_incidents", "population_stability", "dominant_feature", "score_histogram", "feature_histogram",
        "classification_report", "sensor_dataset_summary", "ingest_sensor_logs", "run_catalog", "workflow_summary",
-       "failed_run_report", "lof_fit", "lof_detector_run", "open_board_runs", "ground_truth_audit",
+       "failed_run_report", "lof_fit", "lof_detector_run", "open_board_runs", "run_leaderboard_lookup", "ground_truth_audit",
        "nightly_fleet_report", "rig_fault_report", "saved_run_threshold"]
 
 
