@@ -2,7 +2,9 @@
 
 A line's set holds its character shingles (12 characters; a shorter line is one shingle).
 MinHash signatures come from all shingles, bands of two coordinates select candidates, the
-exact Jaccard similarity of the sets confirms them, and connected lines form a group. The
+exact Jaccard similarity of the sets confirms them, and connected lines form a group. Before
+that, parity bits rule out most candidates: every shingle flips one of 1,024 bits, so two
+sets differ in at least as many shingles as their lines differ in bits. No link is lost by it. The
 group's line in the document with the smallest id stays, there the first one; all others go.
 At the threshold 0.75 about one pair in a thousand is not compared, and up to five in a
 thousand among lines of fewer than 20 characters.
@@ -25,6 +27,7 @@ from faultline.llm.storage import store
 
 SHINGLE = 12
 BANDS, ROWS = 8, 2
+PARITIES = [f"p{i}" for i in range(16)]
 _random = random.Random(41)
 #: Masks with different leading bits pick different shingles, also from a line that has only a few.
 MASKS = [(lead << 28) + _random.randrange(2**28) for lead in _random.sample(range(-8, 8), BANDS * ROWS)]
@@ -54,17 +57,27 @@ def _set(units: str) -> Column:
     return F.array_distinct(F.transform(_starts(units), lambda at: F.xxhash64(F.substring(units, at, F.lit(2 * SHINGLE)))))
 
 
+def parities(lines: DataFrame) -> DataFrame:
+    """(id, size, p0, p1, ...): how many shingles each line's set has, and its parity bits."""
+    shingles = (lines.select("id", F.encode("line", "UTF-16BE").alias("units"))
+                .select("id", F.explode(_set("units")).alias("shingle"))
+                .select("id", F.pmod("shingle", F.lit(len(PARITIES))).alias("word"),
+                        F.expr("shiftleft(1L, cast(shiftrightunsigned(shingle, 58) as int))").alias("bit")))
+    words = [F.bit_xor(F.when(F.col("word") == i, F.col("bit")).otherwise(F.lit(0))).alias(p) for i, p in enumerate(PARITIES)]
+    return shingles.groupBy("id").agg(F.count("*").alias("size"), *words)
+
+
 def near_lines(docs: DataFrame, threshold: int = 75) -> DataFrame:
     """(id, component) for the lines of ``docs`` that have a near-duplicate."""
     signed = store(signatures(_lines(docs)), "signatures")
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
-    agreeing = sum((F.col(f"x.m{i}") == F.col(f"y.m{i}")).cast("int") for i in range(BANDS * ROWS))
+    differing = sum((F.bit_count(F.col(f"x.{w}").bitwiseXOR(F.col(f"y.{w}"))) for w in PARITIES), F.lit(0))
+    plausible = (100 + threshold) * differing <= (100 - threshold) * (F.col("x.size") + F.col("y.size"))
 
     def content(ids: DataFrame) -> DataFrame:
-        lines = _lines(docs).select("id", "line").join(ids, "id", "left_semi").dropDuplicates(["id"])
-        coordinates = [c for c in signed.columns if c != "id"]
-        return lines.join(signed, "id").select(
-            "id", F.struct(F.col("line").alias("text"), *coordinates).alias("item"))
+        lines = store(_lines(docs).select("id", "line").join(ids, "id", "left_semi").dropDuplicates(["id"]), "lines")
+        return lines.join(parities(lines), "id").select(
+            "id", F.struct(F.col("line").alias("text"), "size", *PARITIES).alias("item"))
 
     def similar(pairs: DataFrame) -> DataFrame:
         sets = (pairs.select("a", "b", *(F.encode(f"{side}.text", "UTF-16BE").alias(side) for side in "xy"))
@@ -72,9 +85,8 @@ def near_lines(docs: DataFrame, threshold: int = 75) -> DataFrame:
                 .select("a", "b", (F.size("x") + F.size("y")).alias("sizes"), F.size(F.array_intersect("x", "y")).alias("same")))
         return store(sets, "compared").where(100 * F.col("same") >= threshold * (F.col("sizes") - F.col("same"))).select("a", "b")
 
-    # of 16 coordinates a pair at the threshold shares 12 on average, and fewer than 6 once in 3,000 pairs
     buckets = signed.select("id", F.explode(bands).alias("bucket"))
-    links = bucket_links(buckets, content, agreeing >= 6, similar)
+    links = bucket_links(buckets, content, plausible, similar)
     return connected_components(links, "a", "b").select(F.col("node").alias("id"), "component")
 
 
@@ -107,10 +119,11 @@ def drop_repeated_lines(docs: DataFrame, threshold: int = 75) -> DataFrame:
     """``docs`` with the repeated lines removed from ``text`` and ``n_dropped`` (int) appended."""
     columns = [c for c in docs.columns if c != "n_dropped"]
     drops = repeated_lines(docs, threshold).withColumnRenamed("unit", "_unit").withColumnRenamed("drops", "_drops")
-    lines = F.split("text", "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_drops"))
-    rest = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
-    joined = docs.withColumn("_unit", unit_of()).join(drops, "_unit", "left")
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_drops"))
+    rest = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
+    # a column of its own, or the text would be split again for every line
+    lines = F.when(F.col("_drops").isNotNull(), F.split("text", "\n"))
+    joined = docs.withColumn("_unit", unit_of()).join(drops, "_unit", "left").withColumn("_lines", lines)
     return joined.select(*(F.when(F.col("_drops").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text"
                            else F.col(f"`{c}`") for c in columns),
                          F.coalesce(F.size("_drops"), F.lit(0)).alias("n_dropped"))

@@ -5,7 +5,9 @@ of one to four words is one shingle). One random permutation scatters the shingl
 ring, a second one gives every place of the ring a value; signature coordinate k is the
 least value found k places further on. So two permutations serve all coordinates, and the
 coordinates of a shingle lie side by side in memory. Bands of six coordinates select
-candidates: a pair at the threshold 0.75 misses all 70 bands about once in a million.
+candidates: a pair at the threshold 0.75 misses all 70 bands about once in a million. Texts that
+share a bucket get a longer signature, one bit per coordinate, which tells a similarity of 0.6
+from one of 0.75 before any text is fetched.
 
 Documents with equal sets form one class and only its first document is compared. Within a
 band's bucket members are checked against one of them at a time; after grouping, only members
@@ -34,14 +36,17 @@ from faultline.llm.storage import store
 WIDTH = 5
 RING = 1 << 20
 BANDS, ROWS = 70, 6
-SKETCH_WORDS = 4
+#: The longer signature in words of 64 bits. At 0.75 a pair differs in an eighth of all bits on average;
+#: the bound lies five standard deviations above.
+SKETCH_WORDS = 16
+MOST_DIFFERING = int(8 * SKETCH_WORDS + 5 * (7 * SKETCH_WORDS) ** 0.5)
 
 
 @cache
 def _ring() -> np.ndarray:
     """The second permutation, continued past its end so that every shift is one slice."""
     values = np.random.default_rng(20_011).permutation(RING).astype(np.uint32)
-    return np.concatenate((values, values[:BANDS * ROWS]))
+    return np.concatenate((values, values[:max(BANDS * ROWS, 64 * SKETCH_WORDS)]))
 
 
 def shingle_sets(column: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
@@ -60,9 +65,9 @@ def shingle_sets(column: pa.Array, width: int = WIDTH) -> Iterator[np.ndarray]:
             yield np.unique(own)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """All coordinates of one non-empty set."""
-    ring = np.lib.stride_tricks.sliding_window_view(_ring(), BANDS * ROWS)
+def signature(shingles: np.ndarray, coordinates: int = BANDS * ROWS) -> np.ndarray:
+    """The first coordinates of one non-empty set."""
+    ring = np.lib.stride_tricks.sliding_window_view(_ring(), coordinates)
     place = (text.mix(shingles + np.uint64(0x5851F42D4C957F2D)) >> np.uint64(44)).astype(np.int64)
     least = ring[place[:512]].min(axis=0)
     for i in range(512, len(place), 512):
@@ -74,25 +79,34 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     weights = text.factors(ROWS, 17)
     salt = text.factors(BANDS, 19)
     for batch in batches:
-        size, class_hash, bands, sketch = [], [], [], []
+        size, class_hash, bands = [], [], []
         for shingles in shingle_sets(batch.column("text")):
             size.append(len(shingles))
             if not len(shingles):
                 class_hash.append(None)
                 bands.append(None)
-                sketch.append(None)
                 continue
             own = signature(shingles)
             twice = [int(text.mix(shingles * f).sum(dtype=np.uint64)) for f in weights[:2]]
             class_hash.append(b"".join(x.to_bytes(8, "big") for x in twice))
             rows = own.reshape(BANDS, ROWS).astype(np.uint64)
             bands.append(text.mix((rows * weights).sum(axis=1, dtype=np.uint64) + salt).view(np.int64))
-            bits = text.mix(own[:64 * SKETCH_WORDS].astype(np.uint64)) & np.uint64(1)
-            sketch.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(class_hash, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64())), pa.array(sketch, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "class_hash", "bands", "sketch"])
+             pa.array(bands, pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "class_hash", "bands"])
+
+
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        size, sketch = [], []
+        for shingles in shingle_sets(batch.column("text")):
+            size.append(len(shingles))
+            bits = text.mix(signature(shingles, 64 * SKETCH_WORDS).astype(np.uint64)) & np.uint64(1) if len(shingles) else []
+            sketch.append(np.packbits(np.asarray(bits, np.uint8)).view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pa.array(size, pa.int64()), pa.array(sketch, pa.list_(pa.int64())), batch.column("text")],
+            ["id", "n_shingles", "sketch", "text"])
 
 
 def _similar(threshold: int):
@@ -116,7 +130,7 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     if threshold < 75:
         raise ValueError("the bands find pairs from a similarity of 0.75 on")
     docs = docs.select("doc_id", "text")
-    schema = "doc_id long, n_shingles long, class_hash binary, bands array<long>, sketch array<long>"
+    schema = "doc_id long, n_shingles long, class_hash binary, bands array<long>"
     described = store(docs.mapInArrow(_describe, schema), "signatures")
     named = described.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = named.groupBy("class_hash").agg(F.min("doc_id").alias("doc_id"))
@@ -127,16 +141,15 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
              .select(F.col("doc_id").alias("a"), "b").where("a <> b"))
 
     buckets = heads.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
-    # at 0.75 a pair differs in 32 of 256 bits on average; 60 lies five standard deviations above
-    differing = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH_WORDS)),
-                    F.lit(0))
-    plausible = (differing <= 60) & (100 * F.least("x.n_shingles", "y.n_shingles")
-                                     >= threshold * F.greatest("x.n_shingles", "y.n_shingles"))
+    names = [f"s{i}" for i in range(SKETCH_WORDS)]
+    differing = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in names), F.lit(0))
+    plausible = (100 * F.least("x.n_shingles", "y.n_shingles") >= threshold * F.greatest("x.n_shingles", "y.n_shingles")) & (
+        differing <= MOST_DIFFERING)
 
     def content(ids: DataFrame) -> DataFrame:
-        facts = heads.select(F.col("doc_id").alias("id"), "n_shingles", "sketch").join(ids, "id", "left_semi")
-        return (docs.withColumnRenamed("doc_id", "id").join(facts, "id")
-                .select("id", F.struct("n_shingles", "sketch", "text").alias("item")))
+        texts = docs.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi").distinct()
+        return (texts.mapInArrow(_sketch, "id long, n_shingles long, sketch array<long>, text string").where("n_shingles > 0")
+                .select("id", F.struct("n_shingles", *(F.col("sketch")[i].alias(s) for i, s in enumerate(names)), "text").alias("item")))
 
     links = bucket_links(buckets, content, plausible, _similar(threshold))
     final = connected_components(links.unionByName(alike), "a", "b")
