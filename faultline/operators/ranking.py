@@ -17,27 +17,45 @@ from pyspark.sql import functions as F
 from faultline.operators._util import join_on
 
 
+#: A large group is cut at this number squared, less one, of quantiles.
+CUTS = 32
+
+
+def ordered_buckets(df: DataFrame, by: Sequence[str], value: Column, rows_per_bucket: int) -> DataFrame:
+    """Add ``_bkt``: a bucket number that never falls as ``value`` rises within ``by``.
+
+    A group of up to ``rows_per_bucket`` rows is one bucket. A larger one is cut at approximate
+    quantiles, so a few stray values don't crowd all others into one bucket. Equal values share
+    a bucket; nulls come first.
+    """
+    by = list(by)
+    keyed = df.withColumn("_bv", value.cast("double"))
+    shares = [i / CUTS ** 2 for i in range(1, CUTS ** 2)]
+    cuts = F.when(F.count(F.lit(1)) > rows_per_bucket, F.percentile_approx("_bv", shares, 10 * CUTS ** 2))
+    coarse = F.transform(F.sequence(F.lit(CUTS), F.lit(CUTS ** 2 - 1), F.lit(CUTS)), lambda i: F.get("_cuts", i - 1))
+    stats = keyed.groupBy(*by).agg(cuts.alias("_cuts")).withColumn("_coarse", coarse)
+
+    def below(values: str | Column) -> Column:
+        return F.size(F.filter(values, lambda cut: cut < F.col("_bv")))
+
+    # every 32nd cut first, then those in between
+    first = join_on(keyed, stats, by).withColumn("_first", CUTS * below("_coarse"))
+    between = F.slice("_cuts", F.col("_first") + 1, F.lit(CUTS - 1))
+    bucket = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(F.col("_first") + below(between))
+    return first.withColumn("_bkt", bucket.cast("long")).drop("_bv", "_cuts", "_coarse", "_first")
+
+
 def dense_position(df: DataFrame, by: Sequence[str], order_cols: Sequence[str | Column],
                    bucket_value: Column, out_col: str = "seq",
                    rows_per_bucket: int = 200_000) -> DataFrame:
     """Add ``out_col``: the 0-based rank of each row within ``by`` under ``order_cols``.
 
     ``bucket_value`` is a numeric expression that never decreases along the order
-    (typically the first order column). Buckets are equal-width slices of its range
-    sized to hold about ``rows_per_bucket`` rows when values are evenly spread, so a
-    hot group is ranked by many tasks.
+    (typically the first order column). Groups of more than ``rows_per_bucket`` rows are
+    ranked by many tasks.
     """
     by = list(by)
-    keyed = df.withColumn("_bv", bucket_value.cast("double"))
-    stats = (keyed.groupBy(*by)
-             .agg(F.min("_bv").alias("_lo"), F.max("_bv").alias("_hi"),
-                  F.count(F.lit(1)).alias("_cnt"))
-             .select(*by, "_lo",
-                     F.greatest((F.col("_hi") - F.col("_lo")) * F.lit(float(rows_per_bucket))
-                                / F.col("_cnt"), F.lit(1e-9)).alias("_width")))
-    keyed = (join_on(keyed, stats, by)
-             .withColumn("_bkt", F.floor((F.col("_bv") - F.col("_lo")) / F.col("_width")).cast("long"))
-             .drop("_bv", "_lo", "_width"))
+    keyed = ordered_buckets(df, by, bucket_value, rows_per_bucket)
     counts = keyed.groupBy(*by, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, "_bkt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
