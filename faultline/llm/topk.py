@@ -6,8 +6,9 @@ in full. The values at the current depth bound the score of all vectors not yet
 the search of a block stops once that bound lies below the k-th best score.
 
 Components are turned into the integers floor(256 * x), so scores are exact. Vectors without
-an id, null vectors and vectors with a null, non-finite or huge component (32,768 and more)
-take no part. Rows that repeat an id count once, with the greatest vector. Only vectors of the
+an id, null vectors and vectors with a null or non-finite component take no part, nor do those
+whose scores might not fit 64 bits: components from 2**23 / sqrt(dimensions) on, which is over a
+million for 64 dimensions. Rows that repeat an id count once, with the greatest vector. Only vectors of the
 same length are compared.
 """
 
@@ -30,7 +31,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         dims = np.flatnonzero(query)
         rising = query[dims] > 0
         met = ids == query_id
-        top, scores = np.zeros(0, np.int64), np.zeros(0)
+        top, scores = np.zeros(0, np.int64), np.zeros(0, vectors.dtype)
         depth, step = 0, max(8, k)
         while depth < len(ids) and not met.all():
             until = min(depth + step, len(ids))
@@ -54,7 +55,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
 
 def _matrix(table: pa.Table) -> np.ndarray:
     flat = table.column("codes").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return flat.astype(float).reshape(table.num_rows, -1) if table.num_rows else np.zeros((0, 0))
+    return flat.reshape(table.num_rows, -1)
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -63,7 +64,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` needs ``vec_id`` (long) and ``embedding`` (array of numbers); ``is_query`` may
     use ``vec_id``.
     """
-    fits = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < 32_768, F.lit(False)))
+    fits = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < 2**23 / F.sqrt(F.size("embedding")), F.lit(False)))
     codes = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     coded = (vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & fits)
              .select("vec_id", codes.alias("codes")).groupBy("vec_id").agg(F.max("codes").alias("codes"))
@@ -84,8 +85,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     def run(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         found = []
         if candidates.num_rows and queries.num_rows:
-            found = search_block(candidates.column("vec_id").to_numpy(), _matrix(candidates),
-                                 queries.column("vec_id").to_numpy(), _matrix(queries), k)
+            left, right = _matrix(candidates), _matrix(queries)
+            # floating-point products are faster, and exact below 2**53
+            if float(np.abs(left).max()) * float(np.abs(right).max()) * left.shape[1] < 2**53:
+                left, right = left.astype(float), right.astype(float)
+            found = search_block(candidates.column("vec_id").to_numpy(), left, queries.column("vec_id").to_numpy(), right, k)
         columns = list(zip(*found, strict=True)) or [[], [], []]
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns, strict=True)})
 

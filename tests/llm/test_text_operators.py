@@ -95,6 +95,23 @@ def test_short_near_lines_are_found(spark):
     assert {r.doc_id for r in found.collect() if r.n_dropped} == set(range(1000, 1100))
 
 
+def test_parity_bits_never_exceed_the_difference(spark):
+    lines = [" ".join(prose(90 + i % 3, 40))[i:] + "again " * i for i in range(12)] + ["short", "漢字🙂" * 20]
+    table = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    found = {r.id: r for r in line_dedup.parities(table).collect()}
+
+    def shingles_of(line: str) -> set:
+        units = line.encode("utf-16-be")
+        return {units[i:i + 24] for i in range(0, max(1, len(units) - 23), 2)}
+
+    sets = {i: shingles_of(line) for i, line in enumerate(lines)}
+    for a in sets:
+        assert found[a]["size"] == len(sets[a])
+        for b in sets:
+            bits = sum(((found[a][p] ^ found[b][p]) & (2**64 - 1)).bit_count() for p in line_dedup.PARITIES)
+            assert bits <= len(sets[a] ^ sets[b]) and (bits - len(sets[a] ^ sets[b])) % 2 == 0
+
+
 def test_rule_counts_equal_a_plain_count(docs):
     texts = {r[0]: r[1] or "" for r in documents()}
     found = quality_rules.apply_rules(docs).collect()
@@ -175,12 +192,13 @@ def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = {i: rng.normal(size=6).round(1).tolist() for i in range(300)}
     vectors |= {i: vectors[7] for i in range(300, 340)}
+    vectors |= {100: [1e6 + 1 / 256] * 6, 341: [1e6] * 6, 342: [1e6, -1e6, 3.0, 0.0, 1e6, 1e6]}
     odd = [(500, None), (501, [None] * 6), (502, [float("nan")] * 6), (None, [1.0] * 6), (503, [])]
     table = spark.createDataFrame([*vectors.items(), *odd, (7, vectors[7])], "vec_id long, embedding array<double>")
     found: dict = {}
     for r in topk.top_k(table, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.vec_id, r.score))
-    codes = {i: np.floor(256 * np.array(v)) for i, v in vectors.items()}
+    codes = {i: np.floor(256 * np.array(v)).astype(np.int64) for i, v in vectors.items()}
     for q in range(0, 340, 50):
         best = sorted((-int(codes[q] @ c), i) for i, c in codes.items() if i != q)[:5]
         assert found[q] == [(i, -s) for s, i in best]
