@@ -60,18 +60,13 @@ def iforest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_stability(spark: SparkSession, data_dir: str, seeds=tuple(range(10)), contamination: float = 0.01) -> DataFrame:
-    """Refit the card forest with several seeds in one job (forests keyed by seed), then
+    """Fit a card forest for each of several seeds in one job and score each row once for all, then
     describe each metric over seeds and grade the spread (std / mean of F1): under 3%
     good, 3-10% acceptable, otherwise review."""
     cards = rows_without_nulls(read_cards(spark, data_dir), CARD_FEATURES)
     split = materialize(holdout_split(cards.select(CARD_KEY, "label", *CARD_FEATURES), CARD_KEY, 0.3, 42))
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
-    seeded = F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed")
-    tr = train.select(seeded, CARD_KEY, *CARD_FEATURES)
-    nodes = materialize(_fit_per_seed(tr, seeds))
-    both = split.select(seeded, CARD_KEY, "split", "label", *CARD_FEATURES)
-    s = materialize(score_forest(both, nodes, ["seed"], CARD_KEY, CARD_FEATURES)
+    nodes = materialize(_fit_per_seed(split.where(F.col("split") == "train"), seeds))
+    s = materialize(score_forest(split, nodes, ["seed"], CARD_KEY, CARD_FEATURES)
                     .join(split.select(CARD_KEY, "split", "label"), on=CARD_KEY))
     t = forest_offsets(s.where(F.col("split") == "train"), ["seed"], contamination)
     scored = (s.where(F.col("split") == "test").join(t, on="seed")
@@ -92,8 +87,10 @@ def seed_stability(spark: SparkSession, data_dir: str, seeds=tuple(range(10)), c
                        grade.alias("grade"))
 
 
-def _fit_per_seed(train_by_seed: DataFrame, seeds) -> DataFrame:
-    """Forests for every seed in one job: the seed is a grouping key and part of each
-    forest's random stream."""
-    return fit_forest(train_by_seed.withColumn("_seed_key", F.col("seed")), ["seed"], CARD_KEY, CARD_FEATURES,
-                      N_TREES, MAX_SAMPLES, SEED)
+def _fit_per_seed(train: DataFrame, seeds) -> DataFrame:
+    """A forest for every seed, from one pass over the rows: the trees of one large forest, each of
+    which has a random stream of its own, are dealt to the seeds."""
+    trees = fit_forest(train.withColumn("all", F.lit(0)), ["all"], CARD_KEY, CARD_FEATURES, N_TREES * len(seeds), MAX_SAMPLES,
+                       SEED)
+    numbers = F.array(*[F.lit(int(s)) for s in seeds])
+    return trees.withColumn("seed", F.get(numbers, F.floor(F.col("tree") / N_TREES).cast("int"))).drop("all")

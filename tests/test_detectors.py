@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators.detectors import autoencoder as ae
 from faultline.operators.detectors.estimators import FittedDetector, IsolationForest, LocalOutlierFactor
-from faultline.operators.detectors.iforest import average_path_length, fit_forest, score_forest
+from faultline.operators.detectors.iforest import average_path_length, draw_trees, fit_forest, score_forest
 from faultline.operators.detectors.knn import knn_join
 from faultline.operators.detectors.lof import fit_lof, score_lof
 
@@ -112,3 +112,49 @@ def test_saved_model_scores_the_same(spark, tmp_path):
         a = {r.k: r.anomaly_score for r in model.score(df).collect()}
         b = {r.k: r.anomaly_score for r in loaded.score(df).collect()}
         assert a.keys() == b.keys() and max(abs(a[k] - b[k]) for k in a) == pytest.approx(0.0, abs=1e-12)
+
+
+def test_rows_are_drawn_by_each_tree_with_their_share():
+    streams = np.random.default_rng(5).integers(0, 2**63, 20_000).astype(np.uint64)
+    shares = np.where(np.arange(20_000) % 2, 0.03, 1.0)
+    row, tree, order = draw_trees(streams, shares, 100)
+    drawn = np.zeros((20_000, 100), dtype=int)
+    np.add.at(drawn, (row, tree), 1)
+    assert (drawn[::2] == 1).all() and drawn.max() == 1
+    per_tree = drawn[1::2].sum(axis=0)
+    assert abs(per_tree.mean() - 300) < 6 and abs(per_tree - 300).max() < 90
+    # a row's trees don't depend on each other, nor the order on the tree
+    both = (drawn[1::2, :-1] & drawn[1::2, 1:]).mean()
+    assert abs(both - 0.03**2) < 1e-4
+    assert abs(order[tree < 10].mean() - 0.5) < 0.01 and abs(order[tree >= 90].mean() - 0.5) < 0.01
+
+
+def test_scores_are_the_same_with_models_held_or_dealt_and_rows_stay_in_place(spark):
+    rng = np.random.default_rng(8)
+    df = spark.createDataFrame([("xyz"[i % 3], i, *map(float, v)) for i, v in enumerate(rng.normal(size=(900, 2)))]
+                               + [(None, 5000, 0.0, 0.0), ("no model", 5001, 0.0, 0.0)], "g string, k long, a double, b double")
+    df = df.checkpoint()
+    train = df.where("g IN ('x', 'y', 'z')")
+    nodes = fit_forest(train, ["g"], "k", ["a", "b"], 10, 64).checkpoint()
+    held = score_forest(df, nodes, ["g"], "k", ["a", "b"])
+    assert "Exchange" not in held._jdf.queryExecution().executedPlan().toString()
+    dealt = score_forest(df, nodes, ["g"], "k", ["a", "b"], held_bytes=0, bucket_rows=100)
+    assert sorted(held.collect()) == sorted(dealt.collect()) and held.count() == 900
+    model, _ = ae.fit_autoencoder(train, ["g"], "k", ["a", "b"], epochs=2)
+    held = {r.k: r.score for r in ae.score_autoencoder(df, model, ["g"], "k", ["a", "b"]).collect()}
+    dealt = {r.k: r.score for r in ae.score_autoencoder(df, model, ["g"], "k", ["a", "b"], held_bytes=0).collect()}
+    assert held.keys() == dealt.keys() and len(held) == 900
+    assert max(abs(held[k] - dealt[k]) for k in held) < 1e-12
+
+
+def test_one_pass_scores_rows_by_every_forest(spark):
+    rng = np.random.default_rng(9)
+    df = spark.createDataFrame([("x", i, *map(float, v)) for i, v in enumerate(rng.normal(size=(300, 2)))],
+                               "g string, k long, a double, b double")
+    trees = fit_forest(df, ["g"], "k", ["a", "b"], 20, 64)
+    nodes = trees.withColumn("half", (F.col("tree") >= 10).cast("int")).checkpoint()
+    both = sorted(score_forest(df, nodes, ["half"], "k", ["a", "b"]).collect())
+    alone = [(half, *r) for half in (0, 1)
+             for r in sorted(score_forest(df, nodes.where(F.col("half") == half), ["g"], "k", ["a", "b"]).select("k", "s").collect())]
+    assert [tuple(r) for r in both] == alone
+    assert both == sorted(score_forest(df, nodes, ["half"], "k", ["a", "b"], held_bytes=0, bucket_rows=70).collect())
