@@ -17,7 +17,7 @@ from faultline.operators import profiling, rca
 from faultline.operators.prepare import scaler_fit, scaler_long, scaler_transform
 from faultline.operators.quantiles import approx_percentile_by
 from faultline.operators.thresholds import threshold_percentile
-from faultline.session import lasting_path, materialize, report
+from faultline.session import lasting_path, materialize, report, store_table
 from faultline.sources.tables import read_table
 from faultline.sources.telemetry import (
     CHANNELS,
@@ -39,7 +39,8 @@ TOP_K = 5
 # ---------------------------------------------------------------- shared steps
 
 def clean(spark: SparkSession, data_dir: str, with_seq: bool = True) -> DataFrame:
-    """Clean readings, materialized once per job (they feed several stages)."""
+    """Clean readings, stored once per job by columns: they feed several stages, which read only the
+    columns that they need."""
     return materialize(clean_telemetry(read_raw_telemetry(spark, data_dir), with_seq=with_seq, with_missing=False))
 
 
@@ -84,17 +85,23 @@ def scored_test(readings: DataFrame, *columns: str) -> DataFrame:
 
 
 def flagged_test(readings: DataFrame, percentile: float = 95.0) -> DataFrame:
-    """Test readings with score, threshold and prediction (stand-in detector)."""
-    scored = materialize(standin_score(test_of(readings), train_of(readings)))
-    return materialize(threshold_percentile(scored, "score", percentile, BY))
+    """Keys, score, threshold and prediction of the test readings (stand-in detector). Their channels
+    aren't stored again: :func:`channels_of` reads them for the flagged ones."""
+    keys = [c for c in readings.columns if c in ("machine_id", "ts", "seq")]
+    return materialize(threshold_percentile(scored_test(readings, *keys), "score", percentile, BY))
+
+
+def channels_of(readings: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The flagged rows of ``flagged`` with their channels."""
+    hits = flagged.where(F.col("prediction") == 1)
+    return hits.join(test_of(readings).select("machine_id", "ts", *CHANNELS), on=["machine_id", "ts"])
 
 
 def segments_and_causes(readings: DataFrame, flagged: DataFrame, profile: DataFrame,
                         top_k: int = TOP_K) -> tuple[DataFrame, DataFrame]:
     """Segments of flagged readings and their top-k causes per machine."""
-    hits = flagged.where(F.col("prediction") == 1)
-    segments, members = rca.anomaly_segments(hits, BY)
-    seg_rows = hits.join(members, on=[*BY, "seq"])
+    segments, members = rca.anomaly_segments(flagged.where(F.col("prediction") == 1), BY)
+    seg_rows = channels_of(readings, flagged).join(members, on=[*BY, "seq"])
     contrib = rca.contributions_wide(seg_rows, profile, CHANNELS, BY)
     return segments, rca.root_causes_by_segment(contrib, segments, CHANNELS, BY, top_k)
 
@@ -254,10 +261,8 @@ def root_causes_global(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = clean(spark, data_dir, with_seq=False)
     prof = rca.reference_profile(train_of(readings), CHANNELS, BY)
     flagged = flagged_test(readings)
-    scored = flagged
-    hits = flagged.where(F.col("prediction") == 1).select("machine_id", "ts", *CHANNELS)
-    contrib = rca.contributions_wide(hits, prof, CHANNELS, BY)
-    return rca.root_causes_global(contrib, scored, CHANNELS, BY, TOP_K) \
+    contrib = rca.contributions_wide(channels_of(readings, flagged), prof, CHANNELS, BY)
+    return rca.root_causes_global(contrib, flagged, CHANNELS, BY, TOP_K) \
         .select("machine_id", "rank", "feature", "contribution_score")
 
 
@@ -293,7 +298,7 @@ def deviation_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flagged true-positive reading and level 3, 5, 10: channels with abs(z) at or above it."""
     readings = clean(spark, data_dir)
     stats = rca.raw_stats(train_of(readings), CHANNELS, BY)
-    f = flagged_test(readings).where(F.col("prediction") == 1)
+    f = channels_of(readings, flagged_test(readings))
     tp = f.join(labels(spark, data_dir), on=["machine_id", "ts"]).where(F.col("label") == 1)
     return rca.deviation_exceedances(tp, stats, CHANNELS, ["machine_id", "seq"], BY)
 
@@ -302,7 +307,7 @@ def dominant_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each flagged test reading, the channel with the largest absolute z-score."""
     readings = clean(spark, data_dir)
     stats = rca.raw_stats(train_of(readings), CHANNELS, BY)
-    f = flagged_test(readings).where(F.col("prediction") == 1)
+    f = channels_of(readings, flagged_test(readings))
     return rca.dominant_feature(f, stats, CHANNELS, ["machine_id", "seq"], BY)
 
 
