@@ -46,22 +46,45 @@ RARITY = {3: "e", 4: "ainorst", 5: "cdhlmu", 6: "bfgkpvwy", 8: "jqxz"}
 TEXT_RARITY, TEXT_PIECES, PIECE_BITS, TEXT_SPREAD = 4.5, 0.17, 5, 2.0
 PIECE = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+"
 STEPS_PER_TEN = 50
+#: Matches whose lengths are added up one by one.
+BLOCK = 128
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_totals(numbers: Column) -> Column:
+    """The sum of ``numbers`` up to each place. Totals of whole blocks keep long arrays from costing the
+    square of their length."""
+    def total(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), lambda x, y: x + y)
+
+    def add(numbers: Column, before: Column) -> Column:
+        return F.transform(numbers, lambda _, i: F.get(before, F.floor(i / BLOCK).cast("int"))
+                           + total(F.slice(numbers, i - i % BLOCK + 1, i % BLOCK + 1)))
+
+    def blocks(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(numbers), F.lit(BLOCK))
+        totals = F.transform(starts, lambda at: total(F.slice(numbers, at + 1, F.lit(BLOCK))))
+        before = _let(totals, lambda sums: F.transform(sums, lambda _, i: total(F.slice(sums, F.lit(1), i))))
+        return _let(before, lambda before: add(numbers, before))
+
+    return _let(numbers, blocks)
 
 
 def _matches(pattern: str, kind: str) -> Column:
     """All matches as structs (start, end, kind, value), in order, in code points."""
     values = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
     gaps = F.split("text", pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>").alias("spans"))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def spans(values: Column) -> Column:
+        lengths = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda gap, value: F.length(gap) + F.length(value))
+        return F.zip_with(values, _running_totals(lengths), lambda value, end: F.struct(
+            (end - F.length(value)).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value")))
 
-    pairs = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(values)).alias("gap"), values.alias("value"))
-    return F.aggregate(pairs, start, add, lambda state: state["spans"])
+    return _let(values, spans)
 
 
 def _upper_tail(z: Column) -> Column:
