@@ -161,6 +161,21 @@ def discoveries(tested: DataFrame, share: float = 0.05, level: float = 0.001) ->
             .where((F.col("p_runs") >= level) & (F.col("p_serial") >= level)).select(tested.columns))
 
 
+def _free_tokens(found: DataFrame) -> DataFrame:
+    """The tokens of each row of ``found`` (row, base, tokens) that no base span overlaps, one row each."""
+    def rows(spans: DataFrame, column) -> DataFrame:
+        return spans.select("row", F.explode(column).alias("span")).select("row", "span.*")
+
+    # Of the base spans that start before a token's end, the one that reaches furthest decides.
+    is_base = F.col("kind") != "random"
+    before = (Window.partitionBy("row").orderBy(F.when(is_base, F.col("start")).otherwise(F.col("end")), is_base)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    mixed = rows(found.where(F.size("base") > 0), F.concat("base", "tokens"))
+    mixed = mixed.withColumn("reach", F.max(F.when(is_base, F.col("end"))).over(before))
+    mixed = mixed.where(~is_base & (F.coalesce("reach", F.lit(0)) <= F.col("start"))).drop("reach")
+    return rows(found.where(F.size("base") == 0), F.col("tokens")).unionByName(mixed)
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """(doc_id, spans) for each row of ``docs``: all secrets as structs (start, end, kind, value).
 
@@ -173,10 +188,8 @@ def scan(docs: DataFrame) -> DataFrame:
     base = F.concat(assign, access, _matches(HEX, "hex"))
     found = texts.select("doc_id", F.monotonically_increasing_id().alias("row"), base.alias("base"),
                          _matches(TOKEN, "random").alias("tokens"))
-    free = F.filter("tokens", lambda x: ~F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
-    found = store(found.select("doc_id", "row", "base", free.alias("tokens")), "spans")
-    tokens = found.select("row", F.explode("tokens").alias("token")).select("row", "token.*")
-    random = (discoveries(store(battery(tokens), "tested")).groupBy("row")
+    found = store(found, "spans")
+    random = (discoveries(store(battery(_free_tokens(found)), "tested")).groupBy("row")
               .agg(F.collect_list(F.struct("start", "end", "kind", "value")).alias("more")))
     return found.join(random, "row", "left").select(
         "doc_id", F.concat("base", F.coalesce("more", F.slice("base", 1, 0))).alias("spans"))
