@@ -33,6 +33,8 @@ from faultline.sources.versioned import publish_folder
 
 THRESHOLD_RULES = ("default", "percentile_95", "percentile_97", "stddev_3")
 BOARD_METRICS = ["precision", "recall", "f1", "roc_auc", "pr_auc", "rca_hit_at_k"]
+#: A detector can't tell normal from abnormal by a single reading.
+MIN_FIT_ROWS = 2
 
 
 @dataclass
@@ -79,10 +81,11 @@ def run_id_of(detector: str, rule: str) -> str:
 
 def prepare(ds: Dataset, use_test_only: bool = False) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(scaler, scaled train, scaled test, quarantine). Rows with a null or NaN feature
-    are quarantined; statistics come from the training rows, or from the test rows
-    themselves in data-only mode."""
+    are quarantined; statistics come from the training rows that are kept, or from the test
+    rows themselves in data-only mode. Groups with fewer than ``MIN_FIT_ROWS`` rows to fit have
+    no scaled training rows."""
     by, feats = ds.by, ds.features
-    base = ds.train if (ds.train is not None and not use_test_only) else ds.test
+    base = rows_without_nulls(ds.train if (ds.train is not None and not use_test_only) else ds.test, feats)
     scaler = materialize(scaler_fit(base, feats, by))
     cols = [*by, ds.key, *feats]
     test_ok = rows_without_nulls(ds.test, feats)
@@ -93,6 +96,8 @@ def prepare(ds: Dataset, use_test_only: bool = False) -> tuple[DataFrame, DataFr
                                                     feats, by))
     else:
         scaled_train = scaled_test
+    enough = scaled_train.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= MIN_FIT_ROWS)
+    scaled_train = scaled_train.join(enough.select(*by), on=by, how="left_semi")
     return scaler, scaled_train, scaled_test, quarantine
 
 
@@ -166,7 +171,7 @@ def benchmark_grid(ds: Dataset, detectors: Sequence[Detector], rules: Sequence[s
     else:
         preds = None
     errors = {name: error for _, name, error in failures}
-    planned = [(pos * len(rules) + i, run_id_of(name, r), name, r, errors.get(name, "no rows to fit or score"))
+    planned = [(pos * len(rules) + i, run_id_of(name, r), name, r, errors.get(name, f"needs {MIN_FIT_ROWS} complete rows to fit and one to score"))
                for pos, name in enumerate(names) for i, r in enumerate(rules)]
     return _evaluate(ds, preds, planned, rules, groups, scaler, models, use_test_only, top_k, rca_enabled)
 
@@ -277,13 +282,14 @@ def first_success(board: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def summarise(board: DataFrame, by: Sequence[str], mode: str, chosen: DataFrame) -> DataFrame:
-    """Per group: mode, run counts and the chosen run, null where no run succeeded."""
+    """Per group: mode, run counts, and the chosen run with its F1, null where no run succeeded."""
     by = list(by)
-    counts = board.groupBy(*by).agg(F.count(F.lit(1)).alias("n_runs"),
-                                    F.count_if(F.col("status") == "success").alias("n_success"),
-                                    F.count_if(F.col("status") == "failed").alias("n_failed"))
-    return (counts.join(chosen.select(*by, F.col("run_id").alias("chosen_run_id")), on=by, how="left")
-            .select(*by, F.lit(mode).alias("mode"), "n_runs", "n_success", "n_failed", "chosen_run_id"))
+    runs = board.join(chosen.select(*by, F.col("run_id").alias("_chosen")), on=by, how="left")
+    return runs.groupBy(*by).agg(
+        F.lit(mode).alias("mode"), F.count(F.lit(1)).alias("n_runs"),
+        F.count_if(F.col("status") == "success").alias("n_success"),
+        F.count_if(F.col("status") == "failed").alias("n_failed"), F.max("_chosen").alias("chosen_run_id"),
+        F.max(F.when(F.col("run_id") == F.col("_chosen"), F.col("f1"))).alias("chosen_f1"))
 
 
 # ---------------------------------------------------------------- storage
