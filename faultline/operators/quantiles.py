@@ -2,10 +2,10 @@
 
 ``percentile`` keeps every distinct value of a group in one aggregation buffer, which
 fails for a hot group. Here an approximate sketch (mergeable, bounded memory) first
-brackets each requested order statistic; exact counts check the bracket, and only
-the distinct values inside it are sorted, each with its number of rows, so ties cost
-nothing. If a bracket ever misses, that group and percentile fall back to sorting all
-distinct values of the group, so the answer is always exact.
+gives bounds on both sides of each requested order statistic, from near to far; exact
+counts tell the nearest ones that enclose it, and only the distinct values between them
+are sorted, each with its number of rows, so ties cost nothing. The answer is always
+exact: where the sketch is off, the next bounds hold a few more values.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from faultline.operators._util import join_on
 
+#: How far the bounds lie from a percentile, in multiples of the sketch's relative error.
+REACH = (2, 40, 800)
+
 
 def exact_percentiles(df: DataFrame, by: Sequence[str], value_col: str, qs: Sequence[float],
                       rel_error: float = 1e-4) -> DataFrame:
@@ -28,30 +31,7 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value_col: str, qs: Sequ
     qs = [float(q) for q in qs]
     vals = (df.select(*by, F.col(value_col).cast("double").alias("_v"))
             .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    acc = max(1, int(round(1.0 / rel_error)))
-    pcts: list[float] = []
-    for q in qs:
-        pcts += [min(1.0, max(0.0, q - 2 * rel_error)), min(1.0, max(0.0, q + 2 * rel_error))]
-    sketch = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"),
-                                   F.percentile_approx("_v", pcts, acc).alias("_br"))
-    checks = []
-    for i in range(len(qs)):
-        checks.append(F.count_if(F.col("_v") < F.col("_br")[2 * i]).alias(f"_below{i}"))
-        checks.append(F.count_if(F.col("_v") <= F.col("_br")[2 * i + 1]).alias(f"_upto{i}"))
-    counted = (join_on(vals, sketch, by).groupBy(*by)
-               .agg(F.first("_n").alias("_n"), F.first("_br").alias("_br"), *checks))
-    plans = []
-    for i, q in enumerate(qs):
-        pos = F.lit(q) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        ok = (F.col(f"_below{i}") <= lo) & (F.col(f"_upto{i}") >= hi + 1)
-        plans.append(F.struct(
-            F.lit(i).alias("_qi"), F.lit(q).alias("q"), pos.alias("_pos"),
-            lo.cast("long").alias("_lo"), hi.cast("long").alias("_hi"),
-            F.when(ok, F.col("_br")[2 * i]).otherwise(F.lit(float("-inf"))).alias("_a"),
-            F.when(ok, F.col("_br")[2 * i + 1]).otherwise(F.lit(float("inf"))).alias("_b"),
-            F.when(ok, F.col(f"_below{i}")).otherwise(F.lit(0)).cast("long").alias("_off")))
-    plan = counted.select(*by, "_n", F.inline(F.array(*plans)))
+    plan = _bounds(vals, by, qs, rel_error)
     inside = (join_on(vals, plan, by)
               .where((F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b")))
               .groupBy(*by, "_qi", "q", "_n", "_pos", "_lo", "_hi", "_off", "_v").agg(F.count(F.lit(1)).alias("_c")))
@@ -71,6 +51,33 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value_col: str, qs: Sequ
     return out.select(*by, "q", F.col("_n").alias("n"), value.alias("value"))
 
 
+def _bounds(vals: DataFrame, by: list[str], qs: list[float], rel_error: float) -> DataFrame:
+    """Per group and percentile: its position among the ``_n`` values with the ranks ``_lo`` and ``_hi``
+    around it, bounds ``_a`` and ``_b`` that enclose both, and the number ``_off`` of values below ``_a``."""
+    steps = [reach * rel_error for reach in REACH]
+    pcts = [p for q in qs for step in steps for p in (max(0.0, q - step), min(1.0, q + step))]
+    sketch = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"),
+                                   F.percentile_approx("_v", pcts, max(1, round(1.0 / rel_error))).alias("_br"))
+    checks = []
+    for i in range(0, len(pcts), 2):
+        checks.append(F.count_if(F.col("_v") < F.col("_br")[i]).alias(f"_below{i}"))
+        checks.append(F.count_if(F.col("_v") <= F.col("_br")[i + 1]).alias(f"_upto{i}"))
+    counted = (join_on(vals, sketch, by).groupBy(*by)
+               .agg(F.first("_n").alias("_n"), F.first("_br").alias("_br"), *checks))
+    plans = []
+    for number, q in enumerate(qs):
+        pos = F.lit(q) * (F.col("_n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        own = range(2 * len(steps) * number, 2 * len(steps) * (number + 1), 2)
+        lower = F.coalesce(*(F.when(F.col(f"_below{i}") <= lo, F.struct(F.col("_br")[i].alias("at"), F.col(f"_below{i}").alias("off")))
+                             for i in own), F.struct(F.lit(float("-inf")).alias("at"), F.lit(0).cast("long").alias("off")))
+        upper = F.coalesce(*(F.when(F.col(f"_upto{i}") > hi, F.col("_br")[i + 1]) for i in own), F.lit(float("inf")))
+        plans.append(F.struct(
+            F.lit(number).alias("_qi"), F.lit(q).alias("q"), pos.alias("_pos"), lo.cast("long").alias("_lo"),
+            hi.cast("long").alias("_hi"), lower["at"].alias("_a"), upper.alias("_b"), lower["off"].alias("_off")))
+    return counted.select(*by, "_n", F.inline(F.array(*plans)))
+
+
 def percentile_by(df: DataFrame, by: Sequence[str], value_col: str, q: float,
                   out_col: str = "threshold") -> DataFrame:
     """One percentile per group as ``(by..., out_col)``."""
