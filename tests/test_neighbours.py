@@ -48,3 +48,35 @@ def test_clusters_need_few_pairs_of_blocks(spark):
                 .agg(F.sum(F.col("x") * F.col("y")), F.max("y")).first())
     assert compared[0] < 0.4 * 400 * 2000
     assert compared[1] < 50
+
+
+@pytest.mark.parametrize(("spread", "cells"), [(1.0, True), (80.0, False)])
+def test_rows_are_copied_by_cores_not_by_series_length(spark, monkeypatch, spread, cells):
+    dealt = []
+    search = knn._nearest_in_blocks
+    monkeypatch.setattr(knn, "_nearest_in_blocks", lambda q, r, by, block, *rest: dealt.append((q, r, block)) or search(q, r, by, block, *rest))
+    rows = clustered(3000, 1, spread)
+    df = spark.createDataFrame(rows, SCHEMA)
+    found = knn.knn_join(df, df, ["g"], "k", "k", ["a", "b", "c"], 4, True, block_rows=60)
+    some = {key for _, key, *_ in rows[:40]}
+    assert {(*row[:4], round(row[4], 9)) for row in found.where("k < 40").collect()} == brute_force(
+        [row for row in rows if row[1] in some], rows, 4, True)
+    [(q, r, block)] = dealt
+    assert (block == knn.PAIR) == cells
+    most = knn.BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism + 2
+    # cells leave some of their blocks partly filled
+    assert max(q.count(), r.count()) <= (2 if cells else 1) * most * len(rows)
+
+
+def test_equal_and_distant_rows_in_several_batches():
+    rng = np.random.default_rng(4)
+    references = np.concatenate([np.full((3000, 2), 1e6), 1e6 + rng.integers(0, 40, (3000, 2)), [[1e25, 0.0]]])
+    queries = references[[0, 10, 3500, 4000, 6000]]
+    nearest = knn._Nearest(queries, np.array([0, 10, 3500, 4000, 6000]), 5, True)
+    for start in range(0, len(references), 2500):
+        nearest.show(references[start:start + 2500], np.arange(len(references))[start:start + 2500])
+    for i, key in enumerate(nearest.keys):
+        away = np.sqrt(((references - queries[i]) ** 2).sum(axis=1))
+        away[key] = np.inf
+        order = np.argsort(away, kind="stable")[:5]
+        assert nearest.neighbor[i].tolist() == order.tolist() and nearest.distance[i].tolist() == away[order].tolist()
