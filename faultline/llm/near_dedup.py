@@ -7,7 +7,9 @@ least value found k places further on. So two permutations serve all coordinates
 coordinates of a shingle lie side by side in memory. Bands of six coordinates select
 candidates: a pair at the threshold 0.75 misses all 70 bands about once in a million. Texts that
 share a bucket get a longer signature, one bit per coordinate, which tells a similarity of 0.6
-from one of 0.75 before any text is fetched.
+from one of 0.75 before any text is fetched. Parity bits tell more of texts with up to some
+hundred shingles, and lose no link: every shingle flips one of 1,024 bits, so two sets differ in at least
+as many shingles as in bits.
 
 Documents with equal sets form one class and only its first document is compared. Within a
 band's bucket members are checked against one of them at a time; after grouping, only members
@@ -27,7 +29,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from faultline.llm import text
 from faultline.llm.components import bucket_links, connected_components
@@ -97,16 +99,24 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "class_hash", "bands"])
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """The parity bits of one set, in words of 64 bits."""
+    flips = np.bincount((text.mix(shingles) >> np.uint64(54)).astype(np.int64), minlength=1024)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        size, sketch = [], []
+        size, sketch, parity = [], [], []
         for shingles in shingle_sets(batch.column("text")):
             size.append(len(shingles))
             bits = text.mix(signature(shingles, 64 * SKETCH_WORDS).astype(np.uint64)) & np.uint64(1) if len(shingles) else []
             sketch.append(np.packbits(np.asarray(bits, np.uint8)).view(np.int64))
+            parity.append(parities(shingles))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(size, pa.int64()), pa.array(sketch, pa.list_(pa.int64())), batch.column("text")],
-            ["id", "n_shingles", "sketch", "text"])
+            [batch.column("id"), pa.array(size, pa.int64()), pa.array(sketch, pa.list_(pa.int64())),
+             pa.array(parity, pa.list_(pa.int64())), batch.column("text")],
+            ["id", "n_shingles", "sketch", "parity", "text"])
 
 
 def _similar(threshold: int):
@@ -141,15 +151,20 @@ def near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
              .select(F.col("doc_id").alias("a"), "b").where("a <> b"))
 
     buckets = heads.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("id"))
-    names = [f"s{i}" for i in range(SKETCH_WORDS)]
-    differing = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in names), F.lit(0))
+    names, flips = [f"s{i}" for i in range(SKETCH_WORDS)], [f"p{i}" for i in range(16)]
+
+    def differing(words: list[str]) -> Column:
+        return sum((F.bit_count(F.col(f"x.{w}").bitwiseXOR(F.col(f"y.{w}"))) for w in words), F.lit(0))
+
     plausible = (100 * F.least("x.n_shingles", "y.n_shingles") >= threshold * F.greatest("x.n_shingles", "y.n_shingles")) & (
-        differing <= MOST_DIFFERING)
+        differing(names) <= MOST_DIFFERING) & (
+        (100 + threshold) * differing(flips) <= (100 - threshold) * (F.col("x.n_shingles") + F.col("y.n_shingles")))
 
     def content(ids: DataFrame) -> DataFrame:
         texts = docs.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi").distinct()
-        return (texts.mapInArrow(_sketch, "id long, n_shingles long, sketch array<long>, text string").where("n_shingles > 0")
-                .select("id", F.struct("n_shingles", *(F.col("sketch")[i].alias(s) for i, s in enumerate(names)), "text").alias("item")))
+        return (texts.mapInArrow(_sketch, "id long, n_shingles long, sketch array<long>, parity array<long>, text string").where("n_shingles > 0")
+                .select("id", F.struct("n_shingles", *(F.col("sketch")[i].alias(s) for i, s in enumerate(names)),
+                                       *(F.col("parity")[i].alias(p) for i, p in enumerate(flips)), "text").alias("item")))
 
     links = bucket_links(buckets, content, plausible, _similar(threshold))
     final = connected_components(links.unionByName(alike), "a", "b")

@@ -112,6 +112,16 @@ def test_parity_bits_never_exceed_the_difference(spark):
             assert bits <= len(sets[a] ^ sets[b]) and (bits - len(sets[a] ^ sets[b])) % 2 == 0
 
 
+def test_parities_of_documents_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    every = rng.integers(0, 2**64, 3000, dtype=np.uint64)
+    sets = [every[:n] for n in (1, 2, 50, 1000)] + [every[n:n + 400] for n in range(0, 400, 80)]
+    for a in sets:
+        for b in sets:
+            bits = int(np.bitwise_count((near_dedup.parities(a) ^ near_dedup.parities(b)).view(np.uint64)).sum())
+            assert bits <= len(np.setxor1d(a, b)) and (bits - len(np.setxor1d(a, b))) % 2 == 0
+
+
 def test_rule_counts_equal_a_plain_count(docs):
     texts = {r[0]: r[1] or "" for r in documents()}
     found = quality_rules.apply_rules(docs).collect()
