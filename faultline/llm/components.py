@@ -16,6 +16,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from faultline.llm.storage import store
 
+#: Members of a bucket that a round compares with each other.
+PART_MEMBERS = 16
+#: Rounds end when a smaller share of their pairs is similar.
+RARE = 0.1
+
 
 def _hang(links: DataFrame) -> DataFrame:
     """One round over links (u, v) with u > v."""
@@ -54,10 +59,12 @@ def bucket_links(buckets: DataFrame, content: Callable[[DataFrame], DataFrame],
     is a struct. ``plausible`` cheaply rules out pairs by their items ``x`` and ``y``; ``similar``
     keeps the truly similar of the pairs (a, b, x, y).
 
-    In every round one member of each bucket, the hub, is compared with all members that are not
-    yet in its group. So many similar members become one group at a cost in proportion to their
-    number. Once few pairs are left, or a round hardly lowers their number, all remaining pairs
-    of different groups are compared, so no link that would join two groups is left out.
+    First one member of each bucket, the hub, is compared with all others. So many similar members
+    become one group at a cost in proportion to their number. Members that are similar to each other,
+    but not to the hub, meet in the rounds that follow: each deals the members of a bucket anew into
+    small parts and compares those of different groups within a part. Once a round's pairs are hardly
+    ever similar, or few pairs are left, all remaining pairs of different groups are compared, so no
+    link that would join two groups is left out.
     """
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = store(buckets.join(shared, "bucket").select("bucket", "id"), "buckets")
@@ -68,29 +75,42 @@ def bucket_links(buckets: DataFrame, content: Callable[[DataFrame], DataFrame],
                 .join(items.select(F.col("id").alias("b"), F.col("item").alias("y")), "b"))
         return store(similar(both.where(plausible)), "links")
 
+    def open_members(placed: DataFrame, mixed: DataFrame) -> DataFrame:
+        """The members of buckets with several groups, with all of their items but the text."""
+        rest = placed.join(mixed.select("bucket", F.col("n").alias("members")), "bucket")
+        return store(rest.join(items.select("id", F.col("item").dropFields("text").alias("item")), "id"), "open-buckets")
+
+    def across(rest: DataFrame, *part: Column) -> DataFrame:
+        """The plausible pairs of different groups that share a bucket and a ``part``."""
+        parts = [f"part{i}" for i in range(len(part))]
+        rest = rest.select("bucket", *(c.alias(p) for c, p in zip(part, parts)), "id", "component", "item")
+        one = rest.withColumnsRenamed({"id": "a", "component": "p", "item": "x"})
+        other = rest.withColumnsRenamed({"id": "b", "component": "q", "item": "y"})
+        different = (F.col("a") > F.col("b")) & (F.col("p") != F.col("q"))
+        return one.join(other, ["bucket", *parts]).where(different & plausible).select("a", "b")
+
     links = store(members.select(F.col("id").alias("a"), F.col("id").alias("b")).where("false"), "links")
     placed = members.withColumn("component", F.col("id"))
-    few, before = members.count(), None
+    few, hits = members.count(), 1.0
     for turn in itertools.count():
         groups = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
         mixed = (groups.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
                  .where("n * n > within"))
         left = mixed.agg(F.sum((F.col("n").cast("double") * F.col("n") - F.col("within")) / 2)).first()[0] or 0
-        if turn and (left <= few or left > 0.9 * before):
+        if turn and (left <= few or hits < RARE):
             break
-        before = left
-        chance = F.col("id") if not turn else F.xxhash64("id", F.lit(turn))
-        hubs = (placed.join(mixed.select("bucket"), "bucket").groupBy("bucket")
-                .agg(F.min(F.struct(chance.alias("chance"), "id", "component")).alias("hub")))
-        spokes = placed.join(hubs, "bucket").where("component <> hub.component")
-        links = links.unionByName(similar_of(spokes.select(F.col("id").alias("a"), F.col("hub.id").alias("b"))))
+        if turn:
+            part = F.pmod(F.xxhash64("id", F.lit(turn)), F.ceil(F.col("members") / PART_MEMBERS))
+            pairs = store(across(open_members(placed, mixed), part).distinct(), "pairs")
+        else:
+            hubs = placed.join(mixed.select("bucket"), "bucket").groupBy("bucket").agg(F.min("id").alias("b"))
+            pairs = placed.join(hubs, "bucket").where("id <> b").select(F.col("id").alias("a"), "b")
+        new = similar_of(pairs)
+        if turn:
+            hits = new.count() / max(pairs.count(), 1)
+        links = links.unionByName(new)
         found = connected_components(links, "a", "b")
         placed = store(members.join(found, F.col("id") == F.col("node"), "left")
                        .select("bucket", "id", F.coalesce("component", "id").alias("component")), "placed")
 
-    rest = placed.join(mixed.select("bucket"), "bucket")
-    rest = store(rest.join(items.select("id", F.col("item").dropFields("text").alias("item")), "id"), "open-buckets")
-    one = rest.select("bucket", F.col("id").alias("a"), F.col("component").alias("p"), F.col("item").alias("x"))
-    other = rest.select("bucket", F.col("id").alias("b"), F.col("component").alias("q"), F.col("item").alias("y"))
-    across = one.join(other, "bucket").where((F.col("a") > F.col("b")) & (F.col("p") != F.col("q")) & plausible)
-    return links.unionByName(similar_of(across.select("a", "b")))
+    return links.unionByName(similar_of(across(open_members(placed, mixed))))
