@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from faultline.operators import ranking
 from faultline.plans import autoencoder, forest, grids, neighbours, telemetry
 from faultline.sources.telemetry import CHANNELS
 
@@ -55,6 +56,18 @@ def test_sampled_outlier_factors_cover_every_test_reading(spark, small, readings
     assert all(r.sample_size == min(2048, sizes[r.machine_id]) for r in found.values())
 
 
+def test_only_keys_are_ranked_to_draw_a_sample(spark, small, monkeypatch):
+    ranked, rank = [], ranking.dense_position
+
+    def watched(df, *args, **kwargs):
+        ranked.append(df.columns)
+        return rank(df, *args, **kwargs)
+
+    monkeypatch.setattr(ranking, "dense_position", watched)
+    neighbours.approx_lof_sampled(spark, small, k=5)
+    assert ranked == [["machine_id", "seq", "_h"]]
+
+
 def test_custom_detector_scores_the_largest_deviation(spark, small, readings):
     found = grids.custom_detector_run(spark, small).collect()
     scores = {(r.machine_id, r.seq): r.anomaly_score for r in found}
