@@ -42,3 +42,10 @@ def test_a_missed_bound_does_not_open_the_whole_group(values, monkeypatch):
     for r in quantiles._bounds(vals, ["g"], [0.5, 0.95], 1e-4).collect():
         inside = np.sum((groups["spread"] >= r["_a"]) & (groups["spread"] <= r["_b"]))
         assert r["_off"] == np.sum(groups["spread"] < r["_a"]) and r["_off"] <= r["_lo"] and inside < 0.02 * r["_n"]
+
+
+def test_values_are_counted_by_hashing_not_by_sorting(spark):
+    vals = spark.createDataFrame([("x", float(v)) for v in range(101)], "g string, v double")
+    found = quantiles.exact_percentiles(vals, ["g"], "v", [i / 10 for i in range(11)])
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.value for r in found.collect()) == [10.0 * i for i in range(11)]
